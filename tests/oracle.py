@@ -1,0 +1,63 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = [
+    "movie_catalog", "movie_factors", "movie_ratings", "movie_tags", "user_profiles",
+    "user_factors", "rating_log", "api_requests", "source_lines",
+]
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(root, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value):
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "NaN"
+        return round(value, 6)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if hasattr(value, "tolist"):
+        return _norm(value.tolist())
+    if isinstance(value, dict):
+        return tuple((k, _norm(v)) for k, v in value.items())
+    if value is None or (isinstance(value, float) and math.isnan(value)):
+        return None
+    if pd.isna(value) if not isinstance(value, (list, tuple, dict)) else False:
+        return None
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict())
+    if hasattr(value, "isoformat"):
+        return value.isoformat()
+    return value
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=repr)
+
+
+def rows_of_duck(con, sql: str) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)
+
+
+def assert_same(df, con, sql: str) -> int:
+    got = rows_of_spark(df)
+    want = rows_of_duck(con, sql)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for a, b in zip(got, want):
+        assert a == b, f"{a} != {b}"
+    return len(got)

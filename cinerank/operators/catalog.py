@@ -88,7 +88,7 @@ _RELEASE_TEXT = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
 def release_date(issue_trimmed):
     """'August 26, 1997' (month name in any case) as a date; any other form is null."""
     return F.when(
-        issue_trimmed.rlike(_RELEASE_TEXT), F.try_to_date(issue_trimmed, F.lit("MMMM d, yyyy"))
+        issue_trimmed.rlike(_RELEASE_TEXT), F.try_to_date(issue_trimmed, "MMMM d, yyyy")
     )
 
 

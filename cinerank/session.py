@@ -46,3 +46,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/cinerank/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def dataset_store(spark: SparkSession, tables_root: str) -> str:
+    """A stable folder of stored state for one input dataset.
+
+    Jobs that append or stream keep their state here, so a rerun on the same
+    input finds what earlier runs wrote and adds nothing twice.
+    """
+    import hashlib
+
+    key = hashlib.sha1(tables_root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/cinerank/store/{key}"

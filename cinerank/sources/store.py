@@ -72,3 +72,11 @@ def write_version(
 def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     path = latest_version(spark, root, name)
     return spark.read.parquet(path) if path else None
+
+
+def read_all_versions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Union of every committed version: the form of an append-only table."""
+    versions = _versions(spark, f"{root}/{name}")
+    if not versions:
+        return None
+    return spark.read.parquet(*[f"{root}/{name}/{v}" for v in versions])

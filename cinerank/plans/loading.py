@@ -177,3 +177,47 @@ def publish_rating_log(spark: SparkSession, root: str, out_root: str | None = No
     out_root = out_root or new_run_dir(spark, "publish_rating_log")
     lines.write.mode("errorifexists").text(f"{out_root}/log")
     return spark.read.text(f"{out_root}/log")
+
+
+# Reference SQL (DuckDB) for the loaders, over tables registered as views.
+_WS = "' \t\r\n'"
+_INT = "'^[+-]?[0-9]+$'"
+_DEC = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+
+
+def _long(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, {_INT}) THEN TRY_CAST({x} AS BIGINT) END"
+
+
+def _double(x: str) -> str:
+    return (f"CASE WHEN regexp_matches({x}, {_DEC}) AND isfinite(TRY_CAST({x} AS DOUBLE)) "
+            f"THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+LOAD_MOVIE_FILE_SQL = f"""
+WITH l AS (SELECT file, line_no,
+                  string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r+$', ''), '^') AS f
+           FROM source_lines WHERE starts_with(file, 'movies-')),
+p AS (SELECT *, {_long(f"trim(f[1], {_WS})")} AS mid FROM l WHERE len(f) >= 10)
+SELECT file, line_no, mid,
+       {', '.join(f"trim(f[{i + 2}], {_WS}) AS {name}" for i, name in enumerate(rf.MOVIE_FIELDS))}
+FROM p WHERE mid IS NOT NULL
+"""
+
+LOAD_RATING_FILE_SQL = f"""
+WITH l AS (SELECT file, line_no, string_split(regexp_replace(line, '\\r+$', ''), ',') AS f
+           FROM source_lines WHERE starts_with(file, 'ratings-')),
+p AS (SELECT file, line_no, {_long(f"trim(f[1], {_WS})")} AS uid, {_long(f"trim(f[2], {_WS})")} AS mid,
+             {_double(f"trim(f[3], {_WS})")} AS score, {_long(f"trim(f[4], {_WS})")} AS "timestamp"
+      FROM l WHERE len(f) = 4)
+SELECT * FROM p WHERE uid IS NOT NULL AND mid IS NOT NULL AND score IS NOT NULL AND "timestamp" IS NOT NULL
+"""
+
+PUBLISH_RATING_LOG_SQL = """
+SELECT 'USER_RATING_LOG_PREFIX:' || uid || '|' || mid || '|' || CAST(score AS VARCHAR) || '|' || "timestamp"
+  AS value
+FROM movie_ratings
+WHERE uid IS NOT NULL AND mid IS NOT NULL AND score IS NOT NULL AND "timestamp" IS NOT NULL
+"""
+
+READ_STORED_TABLE_SQL = "SELECT uid, mid, score, \"timestamp\" FROM movie_ratings"

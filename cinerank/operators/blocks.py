@@ -161,3 +161,40 @@ def similar_pairs(vectors: DataFrame, threshold: float, block_rows: int = DEFAUL
     return _block_pairs(blocks, blocks, nb, upper_only=True).select(
         "l_block", "r_block", "l_rows", "r_rows"
     ).mapInArrow(run, schema)
+
+
+def _cross_kernel(threshold: float):
+    def run(batches):
+        for batch in batches:
+            left, right = batch.column("l_rows"), batch.column("r_rows")
+            a_ids, b_ids, rs = [], [], []
+            for i in range(batch.num_rows):
+                ia, a = _unpack(left[i])
+                ib, b = _unpack(right[i])
+                if len(ia) == 0 or len(ib) == 0:
+                    continue
+                na = np.sqrt(np.einsum("ij,ij->i", a, a))
+                nb = np.sqrt(np.einsum("ij,ij->i", b, b))
+                cos = (a @ b.T) / np.outer(na, nb)
+                hit = (cos > threshold) & (ia[:, None] != ib[None, :])
+                rows, cols = np.nonzero(hit)
+                a_ids.append(ia[rows])
+                b_ids.append(ib[cols])
+                rs.append(cos[rows, cols])
+            if a_ids:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(a_ids)), pa.array(np.concatenate(b_ids)), pa.array(np.concatenate(rs))],
+                    names=["mid", "rid", "r"],
+                )
+
+    return run, "mid bigint, rid bigint, r double"
+
+
+def cross_similar(left: DataFrame, right: DataFrame, threshold: float,
+                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(mid, rid, r): pairs of a left and a different right vector with cosine above threshold."""
+    nl, nr = block_count(left.count(), block_rows), block_count(right.count(), block_rows)
+    run, schema = _cross_kernel(threshold)
+    return _block_pairs(blockify(left, nl), blockify(right, nr), nr, upper_only=False).select(
+        "l_rows", "r_rows"
+    ).mapInArrow(run, schema)

@@ -198,3 +198,57 @@ def cross_similar(left: DataFrame, right: DataFrame, threshold: float,
     return _block_pairs(blockify(left, nl), blockify(right, nr), nr, upper_only=False).select(
         "l_rows", "r_rows"
     ).mapInArrow(run, schema)
+
+
+def band_keys(vectors: DataFrame, bits: int, bands: int, seed: int) -> DataFrame:
+    """(id, features, band, key): one row per vector and band.
+
+    The key packs the signs of the vector's projections on ``bits`` random
+    hyperplanes; the hyperplanes depend only on ``seed`` and the dimension.
+    """
+    def run(batches):
+        planes = None
+        for batch in batches:
+            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            feats = batch.column("features")
+            if len(ids) == 0:
+                continue
+            dim = len(feats[0])
+            mat = feats.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), dim)
+            if planes is None:
+                planes = np.random.default_rng(seed).standard_normal((dim, bits * bands))
+            signs = (mat @ planes > 0).reshape(len(ids), bands, bits)
+            keys = (signs * (1 << np.arange(bits))).sum(axis=2).astype(np.int64)
+            band = np.tile(np.arange(bands, dtype=np.int32), len(ids))
+            rows = np.repeat(np.arange(len(ids)), bands)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[rows]), feats.take(pa.array(rows)), pa.array(band), pa.array(keys.reshape(-1))],
+                names=["id", "features", "band", "key"],
+            )
+
+    src = vectors.select("id", F.col("features").cast("array<double>").alias("features"))
+    return src.mapInArrow(run, "id bigint, features array<double>, band int, key bigint")
+
+
+def bucket_similar_pairs(keyed: DataFrame, threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(mid, rid, r) above ``threshold`` among vectors sharing a (band, key) bucket.
+
+    A bucket larger than ``block_rows`` is split into sub-blocks by id hash,
+    and sub-block pairs of one bucket are multiplied like the exact job's
+    block pairs, so no task holds more than two sub-blocks.
+    """
+    sizes = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+    subs = keyed.join(sizes, ["band", "key"]).withColumn(
+        "sub", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / F.lit(block_rows))).cast("int")
+    ).withColumn("nsub", F.ceil(F.col("n") / F.lit(block_rows)).cast("int"))
+    grouped = subs.groupBy("band", "key", "sub", "nsub").agg(
+        F.collect_list(F.struct("id", "features")).alias("rows")
+    )
+    left = grouped.select(
+        "band", "key", F.col("sub").alias("l_block"), F.col("rows").alias("l_rows"),
+        F.explode(F.sequence(F.col("sub"), F.col("nsub") - 1)).alias("r_block"),
+    )
+    right = grouped.select("band", "key", F.col("sub").alias("r_block"), F.col("rows").alias("r_rows"))
+    pairs = left.join(right, ["band", "key", "r_block"])
+    run, schema = _similar_kernel(threshold)
+    return pairs.select("l_block", "r_block", "l_rows", "r_rows").mapInArrow(run, schema)

@@ -82,3 +82,22 @@ def item_similarity(movie_factors: DataFrame, threshold: float = 0.6) -> DataFra
     """(mid, rank, rid, r): all ordered pairs of different movies with cosine > threshold."""
     pairs = blocks.similar_pairs(similarity_vectors(movie_factors), threshold)
     return rank_top(pairs, "mid", "rid", "r", None).select("mid", "rank", "rid", "r")
+
+
+def approximate_item_similarity(
+    movie_factors: DataFrame, threshold: float = 0.6, seed: int = 7, bits: int = 8, bands: int = 40,
+    block_rows: int = blocks.DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """(mid, rid, r): pairs above the cosine threshold found by banded random-hyperplane LSH.
+
+    Each vector gets ``bands`` keys of ``bits`` sign bits against random
+    hyperplanes (fixed by ``seed``). Two vectors at angle t share a band key
+    with probability (1 - t / pi) ** bits, so a pair is scored when any band
+    matches: about 92% of pairs at cosine 0.6 with the defaults, more for
+    closer pairs. Each band bucket is scored with the same bounded block
+    kernel as the exact job, and every reported r is the exact cosine.
+    """
+    vecs = similarity_vectors(movie_factors)
+    keyed = blocks.band_keys(vecs, bits, bands, seed)
+    pairs = blocks.bucket_similar_pairs(keyed, threshold, block_rows)
+    return pairs.dropDuplicates(["mid", "rid"])

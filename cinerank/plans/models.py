@@ -142,3 +142,12 @@ SELECT mid, CAST(row_number() OVER (PARTITION BY mid ORDER BY round(r, 6) DESC,
        rid, r
 FROM p WHERE r > 0.6
 """
+
+
+def approximate_item_similarity(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Similar-movie pairs above cosine 0.6 found by banded LSH, each with its exact cosine."""
+    return factors.approximate_item_similarity(Tables(spark, root).movie_factors, seed=seed)
+
+PUBLISH_MOVIE_RECS_SQL = f"""
+SELECT mid, list({{'rid': rid, 'r': r}} ORDER BY rank) AS recs FROM ({ITEM_SIMILARITY_SQL}) GROUP BY mid
+"""

@@ -25,6 +25,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
@@ -33,8 +35,6 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist"):
         return _norm(value.tolist())
-    if isinstance(value, dict):
-        return tuple((k, _norm(v)) for k, v in value.items())
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return None
     if pd.isna(value) if not isinstance(value, (list, tuple, dict)) else False:

@@ -79,3 +79,17 @@ def test_train_als_law(spark, sf0001, workdir):
     mean = ratings.agg(F.avg("score")).first()[0]
     base = ratings.agg(F.sqrt(F.avg((F.col("score") - mean) ** 2))).first()[0]
     assert rmse <= 0.8 * base
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approximate_similarity_recall(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    exact = md.item_similarity(spark, root).select("mid", "rid", "r").cache()
+    approx = md.approximate_item_similarity(spark, root, seed=11).cache()
+    assert approx.count() == approx.select("mid", "rid").distinct().count()
+    joined = approx.join(exact.withColumnRenamed("r", "e"), ["mid", "rid"], "left")
+    assert joined.filter(F.col("e").isNull()).count() == 0
+    assert joined.filter(F.abs(F.col("r") - F.col("e")) > 1e-9).count() == 0
+    assert approx.count() >= 0.9 * exact.count()
+    again = md.approximate_item_similarity(spark, root, seed=11)
+    assert again.exceptAll(approx).count() == 0

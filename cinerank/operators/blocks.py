@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 2048
+# A block table is broadcast when its vectors take at most this many bytes;
+# beyond it, block pairs are formed with a shuffle join.
+BROADCAST_BLOCK_BYTES = 256 * 1024 * 1024
 
 
 def block_count(n_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
@@ -82,8 +85,19 @@ def _top_k_kernel(k: int, positive_only: bool):
     return run, "uid bigint, mid bigint, score double"
 
 
-def _block_pairs(left_blocks: DataFrame, right_blocks: DataFrame, n_right: int, upper_only: bool) -> DataFrame:
-    """Join every left block to every right block through an exploded block id."""
+def _vector_bytes(vectors: DataFrame, n_rows: int) -> int:
+    first = vectors.select(F.size("features").alias("d")).head(1)
+    return n_rows * (first[0]["d"] if first else 0) * 8
+
+
+def _block_pairs(
+    left_blocks: DataFrame, right_blocks: DataFrame, n_right: int, upper_only: bool, broadcast_right: bool = False,
+) -> DataFrame:
+    """Join every left block to every right block through an exploded block id.
+
+    With ``broadcast_right`` (the caller has checked the right side's size)
+    the right blocks are sent to every task and the left side does not move.
+    """
     lo = F.col("block") if upper_only else F.lit(0)
     expanded = left_blocks.select(
         F.col("block").alias("l_block"),
@@ -91,7 +105,7 @@ def _block_pairs(left_blocks: DataFrame, right_blocks: DataFrame, n_right: int,
         F.explode(F.sequence(lo, F.lit(n_right - 1))).alias("r_block"),
     )
     right = right_blocks.select(F.col("block").alias("r_block"), F.col("rows").alias("r_rows"))
-    return expanded.join(right, "r_block")
+    return expanded.join(F.broadcast(right) if broadcast_right else right, "r_block")
 
 
 def top_k_products(
@@ -108,7 +122,9 @@ def top_k_products(
     nr = block_count(n_right, block_rows)
     rb = blockify(right, nr)
     run, schema = _top_k_kernel(k, positive_only)
-    return _block_pairs(lb, rb, nr, upper_only=False).select("l_rows", "r_rows").mapInArrow(run, schema)
+    small = _vector_bytes(right, n_right) <= BROADCAST_BLOCK_BYTES
+    return _block_pairs(lb, rb, nr, upper_only=False, broadcast_right=small).select(
+        "l_rows", "r_rows").mapInArrow(run, schema)
 
 
 def _similar_kernel(threshold: float):
@@ -158,7 +174,8 @@ def similar_pairs(vectors: DataFrame, threshold: float, block_rows: int = DEFAUL
     nb = block_count(n, block_rows)
     blocks = blockify(vectors, nb)
     run, schema = _similar_kernel(threshold)
-    return _block_pairs(blocks, blocks, nb, upper_only=True).select(
+    small = _vector_bytes(vectors, n) <= BROADCAST_BLOCK_BYTES
+    return _block_pairs(blocks, blocks, nb, upper_only=True, broadcast_right=small).select(
         "l_block", "r_block", "l_rows", "r_rows"
     ).mapInArrow(run, schema)
 
@@ -193,9 +210,11 @@ def _cross_kernel(threshold: float):
 def cross_similar(left: DataFrame, right: DataFrame, threshold: float,
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """(mid, rid, r): pairs of a left and a different right vector with cosine above threshold."""
-    nl, nr = block_count(left.count(), block_rows), block_count(right.count(), block_rows)
+    n_right = right.count()
+    nl, nr = block_count(left.count(), block_rows), block_count(n_right, block_rows)
     run, schema = _cross_kernel(threshold)
-    return _block_pairs(blockify(left, nl), blockify(right, nr), nr, upper_only=False).select(
+    small = _vector_bytes(right, n_right) <= BROADCAST_BLOCK_BYTES
+    return _block_pairs(blockify(left, nl), blockify(right, nr), nr, upper_only=False, broadcast_right=small).select(
         "l_rows", "r_rows"
     ).mapInArrow(run, schema)
 

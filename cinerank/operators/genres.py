@@ -42,16 +42,17 @@ def genre_membership(catalog: DataFrame, labels: list[str] = GENRE_LABELS) -> Da
     )
 
 
-def rated_movies(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+def rated_movies(catalog: DataFrame, ratings: DataFrame, averages: DataFrame | None = None) -> DataFrame:
     """Catalogue movies with their average score; unrated movies drop out."""
     movies = unique_catalog(catalog).select(
         "mid", trim_ws("name").alias("name"), trim_ws("genres").alias("genres")
     )
-    return movies.join(average_ratings(ratings), "mid", "inner")
+    return movies.join(averages if averages is not None else average_ratings(ratings), "mid", "inner")
 
 
 def genre_top_movies(
-    catalog: DataFrame, ratings: DataFrame, k: int = 10, labels: list[str] = GENRE_LABELS
+    catalog: DataFrame, ratings: DataFrame, k: int = 10, labels: list[str] = GENRE_LABELS,
+    averages: DataFrame | None = None,
 ) -> DataFrame:
     """The k best-averaged rated movies per label: (genre, rank, mid, avg).
 
@@ -59,7 +60,7 @@ def genre_top_movies(
     top-k on each partition before the shuffle, so only k rows per label and
     partition move.
     """
-    rated = rated_movies(catalog, ratings)
+    rated = rated_movies(catalog, ratings, averages)
     members = rated.select(
         F.explode(genre_labels_of(F.col("genres"), labels)).alias("genre"), "mid", "avg"
     )

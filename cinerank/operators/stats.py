@@ -41,3 +41,38 @@ def average_ratings(ratings: DataFrame) -> DataFrame:
 
 def active_users(ratings: DataFrame) -> DataFrame:
     return ratings.select("uid").distinct()
+
+
+def movie_month_partials(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """(mid, year_month, n, n_scored, score_sum): one pass over the ratings.
+
+    Rating counts, monthly counts and averages all derive from this table,
+    which has one row per movie and month, so the history is scanned and
+    shuffled once instead of once per statistic. year_month is null for rows
+    without a timestamp.
+    """
+    month = F.when(F.col("timestamp").isNotNull(), year_month(F.col("timestamp"), tz))
+    return ratings.groupBy("mid", month.alias("year_month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("score").alias("n_scored"),
+        F.sum("score").alias("score_sum"),
+    )
+
+
+def counts_from_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("mid").agg(F.sum("n").alias("count"))
+
+
+def monthly_from_partials(partials: DataFrame) -> DataFrame:
+    return partials.filter(F.col("year_month").isNotNull()).select(
+        "mid", "year_month", F.col("n").alias("count")
+    )
+
+
+def averages_from_partials(partials: DataFrame) -> DataFrame:
+    per_movie = partials.groupBy("mid").agg(
+        F.sum("n_scored").alias("n_scored"), F.sum("score_sum").alias("score_sum")
+    )
+    return per_movie.filter(F.col("n_scored") > 0).select(
+        "mid", (F.col("score_sum") / F.col("n_scored")).alias("avg")
+    )

@@ -65,13 +65,13 @@ def bulk_load(spark: SparkSession, root: str, out_root: str | None = None) -> Da
     ratings = rf.accepted(parsed["ratings-"], rf.RATING_COLUMNS)
     tags = rf.accepted(parsed["tags-"], rf.TAG_COLUMNS)
     movies_path = write_version(movies, out_root, "movies", cluster_by=["mid"], sort_by=["mid"])
-    write_version(ratings, out_root, "ratings", cluster_by=["mid", "uid"], sort_by=["mid", "uid"])
+    ratings_path = write_version(ratings, out_root, "ratings", cluster_by=["mid", "uid"], sort_by=["mid", "uid"])
     tags_path = write_version(tags, out_root, "tags", cluster_by=["mid", "uid"], sort_by=["mid", "uid"])
     rejects = None
     for prefix, _ in _KINDS:
         r = rf.rejected(parsed[prefix])
         rejects = r if rejects is None else rejects.unionByName(r)
-    write_version(rejects, out_root, "rejects")
+    rejects_path = write_version(rejects, out_root, "rejects")
 
     # The corpus takes the last delivered text of each movie id.
     loaded = spark.read.parquet(movies_path)
@@ -86,14 +86,13 @@ def bulk_load(spark: SparkSession, root: str, out_root: str | None = None) -> Da
     write_version(field_stats(index), out_root, "search_field_stats")
     write_version(term_stats(index), out_root, "search_term_stats")
 
-    counts = None
-    for prefix, _ in _KINDS:
-        c = parsed[prefix].groupBy("file").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    counts = counts.withColumn("rejected", F.col("lines") - F.col("accepted"))
+    # The report counts the stored outputs, so no line is parsed again.
+    stored = [spark.read.parquet(p).select("file") for p in (movies_path, ratings_path, tags_path)]
+    accepted_rows = stored[0].unionByName(stored[1]).unionByName(stored[2])
+    acc = accepted_rows.groupBy("file").agg(F.count(F.lit(1)).alias("accepted"))
+    rej = spark.read.parquet(rejects_path).groupBy("file").agg(F.count(F.lit(1)).alias("rejected"))
+    counts = acc.join(rej, "file", "full").fillna(0, ["accepted", "rejected"]).withColumn(
+        "lines", F.col("accepted") + F.col("rejected"))
     path = write_version(counts.select("file", "lines", "accepted", "rejected"), out_root, "load_report")
     return spark.read.parquet(path)
 

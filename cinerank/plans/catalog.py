@@ -49,7 +49,7 @@ def newest_movies(spark: SparkSession, root: str) -> DataFrame:
     return catalog.newest_movies(t.requests, t.catalog)
 
 
-# Reference SQL (DuckDB) for the catalogue jobs, over tables registered as views.
+# SQL (DuckDB dialect) stating what the catalogue jobs return, over the tables as views; the tests compare each job with it.
 _WS = "' \t\r\n'"
 _CATALOG = "(SELECT DISTINCT ON (mid) * FROM movie_catalog ORDER BY mid)"
 

@@ -44,7 +44,7 @@ def realtime_feed(spark: SparkSession, root: str) -> DataFrame:
     return feeds.realtime_feed(t.requests, t.profiles, batch_stream_lists(spark, root), t.catalog, t.ratings)
 
 
-# Reference SQL (DuckDB) for the feed jobs, over tables registered as views.
+# SQL (DuckDB dialect) stating what the feed jobs return, over the tables as views; the tests compare each job with it.
 _USABLE = ("features IS NOT NULL AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) "
            "OR isinf(x))) = 0")
 _LABELS = ("['Action', 'Adventure', 'Animation', 'Comedy', 'Crime', 'Documentary', 'Drama', 'Family', "

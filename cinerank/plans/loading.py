@@ -178,7 +178,7 @@ def publish_rating_log(spark: SparkSession, root: str, out_root: str | None = No
     return spark.read.text(f"{out_root}/log")
 
 
-# Reference SQL (DuckDB) for the loaders, over tables registered as views.
+# SQL (DuckDB dialect) stating what the loaders return, over the tables as views; the tests compare each job with it.
 _WS = "' \t\r\n'"
 _INT = "'^[+-]?[0-9]+$'"
 _DEC = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"

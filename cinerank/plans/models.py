@@ -102,7 +102,7 @@ def offline_recommender(spark: SparkSession, root: str, out_root: str | None = N
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB) for the factor jobs, over tables registered as views.
+# SQL (DuckDB dialect) stating what the factor jobs return, over the tables as views; the tests compare each job with it.
 _USABLE = ("features IS NOT NULL AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) "
            "OR isinf(x))) = 0")
 _NONZERO = f"{_USABLE} AND len(list_filter(features, lambda x: x <> 0)) > 0"

@@ -17,7 +17,7 @@ def rejected_rating_events(spark: SparkSession, root: str) -> DataFrame:
     return log.rejected_rating_events(Tables(spark, root).rating_log)
 
 
-# Reference SQL (DuckDB) for the log jobs, over tables registered as views.
+# SQL (DuckDB dialect) stating what the log jobs return, over the tables as views; the tests compare each job with it.
 _INT = "'^[+-]?[0-9]+$'"
 _DEC = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
 

@@ -69,7 +69,7 @@ def user_movie_tags(spark: SparkSession, root: str) -> DataFrame:
     return users.user_movie_tags(t.requests, t.profiles, t.tags)
 
 
-# Reference SQL (DuckDB) for the user jobs, over tables registered as views.
+# SQL (DuckDB dialect) stating what the user jobs return, over the tables as views; the tests compare each job with it.
 _WS = "' \t\r\n'"
 
 

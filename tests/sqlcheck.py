@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@ import pytest
 
 from cinerank.plans import catalog as ct
 from cinerank.plans import users as us
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (ct.tags_per_movie, ct.TAGS_PER_MOVIE_SQL),

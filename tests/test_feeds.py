@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from cinerank.plans import feeds as fd
 from cinerank.plans import models, search
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

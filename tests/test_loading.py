@@ -6,7 +6,7 @@ from cinerank.plans import stream_jobs as sj
 from cinerank.sources import raw_files as rf
 from cinerank.sources.tables import SchemaMismatch, Tables
 from cinerank.streaming import log
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -27,7 +27,7 @@ def test_log_jobs_match_sql(spark, request, folder):
     assert_same(sj.rejected_rating_events(spark, root), con, sj.REJECTED_RATING_EVENTS_SQL)
 
 
-def _csv_reference(line):
+def _csv_by_hand(line):
     """Brute-force reading of one tag line by the quoting rules."""
     fields, i, n = [], 0, len(line)
     while True:
@@ -61,7 +61,7 @@ def _csv_reference(line):
             return fields
 
 
-def test_tag_lines_match_reference_parser(spark):
+def test_tag_lines_match_hand_parser(spark):
     # Made-up tag lines for this test, including malformed ones.
     lines = [
         '15,1955,dentist,1193435061', '1,2,"a, b",3', '1,2,"say ""hi""",3', '1,2,,3',
@@ -83,7 +83,7 @@ def test_tag_lines_match_reference_parser(spark):
 
     want = {}
     for i, s in enumerate(lines):
-        f = _csv_reference(s.rstrip("\r"))
+        f = _csv_by_hand(s.rstrip("\r"))
         if f is None or len(f) != 4:
             continue
         uid, mid, ts = as_long(f[0]), as_long(f[1]), as_long(f[3])

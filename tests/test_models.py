@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import als, factors
 from cinerank.plans import models as md
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (md.predict_ratings, md.PREDICT_RATINGS_SQL),

@@ -66,14 +66,16 @@ def tune_als(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Training error of every grid setting, with the best one marked.
 
     The ratings are indexed and cached once; each of the 15 fits is itself a
-    distributed job over the cached rows.
+    distributed job over the cached rows. Fits are made on scores centered at
+    the global mean, so even the strongest regularization in the grid does no
+    worse than predicting the mean.
     """
     users, movies, rows = als.prepare(Tables(spark, root).ratings)
     results = []
     for rank in TUNE_RANKS:
         for reg in TUNE_REGS:
-            model = als.fit(rows, rank=rank, reg=reg, seed=seed)
-            results.append((rank, reg, als.training_rmse(model, rows)))
+            model, mean = als.fit_centered(rows, rank=rank, reg=reg, seed=seed)
+            results.append((rank, reg, als.training_rmse(model, rows, offset=mean)))
     rows.unpersist()
     best = min(results, key=lambda r: (r[2], r[0], r[1]))
     return spark.createDataFrame(

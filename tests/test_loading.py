@@ -150,3 +150,33 @@ def test_append_requests_are_idempotent(spark, sf0001, workdir):
     assert hist.count() == Tables(spark, sf0001).ratings.count() + n
     tags = ld.append_tag_requests(spark, sf0001, store=workdir)
     assert tags.count() == tags.select("request_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_tag_file_matches_hand_parser(spark, request, folder, workdir):
+    root = request.getfixturevalue(folder)
+    got = {(r.file, r.line_no): (r.uid, r.mid, r.tag, r.timestamp)
+           for r in ld.load_tag_file(spark, root, out_root=workdir).collect()}
+    src = Tables(spark, root).source_lines.filter(F.col("file").startswith("tags-")).collect()
+
+    def as_long(x):
+        x = x.strip(" \t\r\n")
+        body = x[1:] if x[:1] in "+-" else x
+        if not (body.isascii() and body.isdigit()):
+            return None
+        v = int(x)
+        return v if -2**63 <= v < 2**63 else None
+
+    want = {}
+    for r in src:
+        text = r.line
+        while text.endswith("\r"):
+            text = text[:-1]
+        f = _csv_by_hand(text)
+        if f is None or len(f) != 4:
+            continue
+        uid, mid, ts = as_long(f[0]), as_long(f[1]), as_long(f[3])
+        if None in (uid, mid, ts):
+            continue
+        want[(r.file, r.line_no)] = (uid, mid, f[2].strip(" \t"), ts)
+    assert got == want and len(got) > 0

@@ -93,3 +93,41 @@ def test_approximate_similarity_recall(spark, request, folder):
     assert approx.count() >= 0.9 * exact.count()
     again = md.approximate_item_similarity(spark, root, seed=11)
     assert again.exceptAll(approx).count() == 0
+
+
+def _mean_error(ratings):
+    mean = ratings.agg(F.avg("score")).first()[0]
+    return ratings.agg(F.sqrt(F.avg((F.col("score") - mean) ** 2))).first()[0]
+
+
+def test_tune_als_grid(spark, sf0001):
+    from cinerank.sources.tables import Tables
+
+    out = md.tune_als(spark, sf0001).collect()
+    assert sorted((r.rank, r.reg) for r in out) == sorted(
+        (k, g) for k in md.TUNE_RANKS for g in md.TUNE_REGS)
+    assert sum(r.is_best for r in out) == 1
+    best = min(out, key=lambda r: (r.rmse, r.rank, r.reg))
+    assert best.is_best
+    base = _mean_error(Tables(spark, sf0001).ratings.filter("score IS NOT NULL"))
+    assert all(r.rmse <= base for r in out)
+
+
+def test_offline_recommender_lists(spark, sf0001, workdir):
+    from cinerank.sources.store import read_latest
+    from cinerank.sources.tables import Tables
+
+    out = md.offline_recommender(spark, sf0001, out_root=workdir)
+    t = Tables(spark, sf0001)
+    uf = read_latest(spark, workdir, "user_factors")
+    mf = read_latest(spark, workdir, "movie_factors")
+    want = factors.user_recommendations(t.ratings, uf, mf, t.catalog)
+    got = out.select("uid", F.posexplode("recs").alias("pos", "e")).select(
+        "uid", (F.col("pos") + 1).alias("rank"), F.col("e.rid").alias("mid"), F.col("e.r").alias("score"))
+    assert got.count() > 0
+    assert got.exceptAll(want.select("uid", "rank", "mid", "score")).count() == 0
+    assert want.select("uid", "rank", "mid", "score").exceptAll(got).count() == 0
+    ratings = t.ratings.filter("score IS NOT NULL")
+    assert factors.rating_rmse(ratings, uf, mf).first().rmse <= 0.8 * _mean_error(ratings)
+    sims = read_latest(spark, workdir, "movie_recs")
+    assert sims.count() == factors.item_similarity(mf).select("mid").distinct().count()

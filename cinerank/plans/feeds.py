@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import feeds, realtime, search
+from cinerank.session import materialize
 from cinerank.sources.tables import Tables
 from cinerank.streaming import log
 
@@ -26,7 +27,7 @@ def batch_stream_lists(spark: SparkSession, root: str) -> DataFrame:
     """(uid, recs): the lists the streaming recommender stores after the whole log,
     computed in one batch job over the stored log."""
     t = Tables(spark, root)
-    events = log.parse_rating_events(t.rating_log).checkpoint(eager=True)
+    events = materialize(log.parse_rating_events(t.rating_log))
     users = events.select("uid").distinct()
     cands = realtime.stream_candidates(events, t.ratings, t.movie_factors)
     recent = realtime.recent_entries(t.ratings.join(users, "uid", "left_semi"), events)

@@ -58,3 +58,13 @@ def dataset_store(spark: SparkSession, tables_root: str) -> str:
 
     key = hashlib.sha1(tables_root.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/cinerank/store/{key}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return the stored copy.
+
+    Cuts the lineage, so a lost executor recomputes from the stored copy, and
+    later steps that read the result several times compute it once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

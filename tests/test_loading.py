@@ -94,6 +94,7 @@ def test_tag_lines_match_hand_parser(spark):
 
 
 def test_movie_line_golden(spark):
+    # A sample line in the loader's format, made up for this test.
     line = ("﻿151^Rob Roy (1995)^In the highlands ....^139 minutes^August 26, 1997^1995^English "
             "^Action|Drama|Romance|War ^Liam Neeson|Jessica Lange^Michael Caton-Jones\r")
     df = spark.createDataFrame([("movies-0.dat", 1, line), ("movies-0.dat", 2, "mid^name")],

@@ -43,3 +43,14 @@ def test_realtime_feed_falls_back_to_genres(spark, sf001):
     out = fd.realtime_feed(spark, sf001)
     sources = {r.source for r in out.select("source").distinct().collect()}
     assert sources <= {"stream", "genre"} and out.count() > 0
+
+
+def test_lookup_recs_takes_first_entries(spark):
+    from cinerank.operators.feeds import lookup_recs
+
+    lists = spark.createDataFrame([(1, [(5, 0.9), (6, 0.8), (7, 0.7)]), (2, [])],
+                                  "mid bigint, recs array<struct<rid:bigint,r:double>>")
+    reqs = spark.createDataFrame([(10, 1, 2), (11, 1, 0), (12, 2, 5), (13, 3, 5), (14, 1, 9)],
+                                 "request_id bigint, mid bigint, num int")
+    got = sorted(tuple(r) for r in lookup_recs(lists, reqs, "mid").collect())
+    assert got == [(10, 1, 5, 0.9), (10, 2, 6, 0.8), (14, 1, 5, 0.9), (14, 2, 6, 0.8), (14, 3, 7, 0.7)]

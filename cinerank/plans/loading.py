@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions import epoch_seconds
 from cinerank.operators import requests as rq
 from cinerank.operators.search import build_search_index, field_stats, term_stats
-from cinerank.session import dataset_store, new_run_dir
+from cinerank.session import dataset_store
 from cinerank.sources import raw_files as rf
 from cinerank.sources.store import read_all_versions, write_version
 from cinerank.sources.tables import SCHEMAS, Tables, read_table
@@ -17,7 +19,7 @@ from cinerank.streaming.log import rating_log_lines
 
 def _load(spark, root, out_root, prefix, parser, columns, name, cluster_by, job) -> DataFrame:
     parsed = parser(rf.lines_of(Tables(spark, root).source_lines, prefix))
-    out_root = out_root or new_run_dir(spark, job)
+    out_root = out_root or dataset_store(spark, root)
     write_version(rf.rejected(parsed), out_root, f"{name}_rejects")
     path = write_version(rf.accepted(parsed, columns), out_root, name,
                          cluster_by=cluster_by, sort_by=cluster_by)
@@ -58,7 +60,7 @@ def bulk_load(spark: SparkSession, root: str, out_root: str | None = None) -> Da
     content and readers never see a half-written load.
     """
     lines = Tables(spark, root).source_lines
-    out_root = out_root or new_run_dir(spark, "bulk_load")
+    out_root = out_root or dataset_store(spark, root)
     parsed = {prefix: parser(rf.lines_of(lines, prefix)) for prefix, parser in _KINDS}
 
     movies = rf.accepted(parsed["movies-"], rf.MOVIE_COLUMNS)
@@ -115,8 +117,8 @@ def write_clustered_ratings(spark: SparkSession, root: str, out_root: str | None
     several files instead of one oversized task. The new version becomes
     visible in one step.
     """
-    out_root = out_root or new_run_dir(spark, "clustered_ratings")
-    path = write_version(Tables(spark, root).ratings, out_root, "ratings",
+    out_root = out_root or dataset_store(spark, root)
+    path = write_version(Tables(spark, root).ratings, out_root, "ratings_by_mid",
                          cluster_by=["mid", "uid"], sort_by=["mid", "uid"])
     return spark.read.parquet(path)
 
@@ -173,9 +175,10 @@ def rating_history(spark: SparkSession, root: str, store: str | None = None) ->
 def publish_rating_log(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The rating history replayed as marked, pipe-joined log lines in a text folder."""
     lines = rating_log_lines(Tables(spark, root).ratings)
-    out_root = out_root or new_run_dir(spark, "publish_rating_log")
-    lines.write.mode("errorifexists").text(f"{out_root}/log")
-    return spark.read.text(f"{out_root}/log")
+    out_root = out_root or dataset_store(spark, root)
+    folder = f"{out_root}/rating_log_lines/v={time.time_ns():020d}"
+    lines.write.mode("errorifexists").text(folder)
+    return spark.read.text(folder)
 
 
 # SQL (DuckDB dialect) stating what the loaders return, over the tables as views; the tests compare each job with it.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import als, factors
-from cinerank.session import new_run_dir
+from cinerank.session import dataset_store
 from cinerank.sources.store import write_version
 from cinerank.sources.tables import Tables
 
@@ -15,8 +17,8 @@ def train_als(spark: SparkSession, root: str, out_root: str | None = None, seed:
     """ALS (rank 70, 5 iterations, regularization 0.01) on all ratings, published as
     (kind, id, features) rows with the original 64-bit ids; the model is saved."""
     model, users, movies, rows = als.train(Tables(spark, root).ratings, seed=seed)
-    out_root = out_root or new_run_dir(spark, "train_als")
-    model.write().overwrite().save(f"{out_root}/model")
+    out_root = out_root or dataset_store(spark, root)
+    model.write().save(f"{out_root}/als_model/v={time.time_ns():020d}")
     uf, mf = als.factor_tables(model, users, movies)
     published = uf.select(F.lit("user").alias("kind"), F.col("uid").alias("id"), "features").unionByName(
         mf.select(F.lit("movie").alias("kind"), F.col("mid").alias("id"), "features")
@@ -52,7 +54,7 @@ def item_similarity(spark: SparkSession, root: str) -> DataFrame:
 def publish_movie_recs(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Each movie's full similar-movie list as one stored row, in rank order."""
     lists = factors.publish_lists(item_similarity(spark, root), "mid", "rid", "r")
-    out_root = out_root or new_run_dir(spark, "movie_recs")
+    out_root = out_root or dataset_store(spark, root)
     path = write_version(lists, out_root, "movie_recs", cluster_by=["mid"], sort_by=["mid"])
     return spark.read.parquet(path)
 
@@ -90,7 +92,7 @@ def offline_recommender(spark: SparkSession, root: str, out_root: str | None = N
     t = Tables(spark, root)
     ratings = t.ratings
     model, users, movies, rows = als.train(ratings, seed=seed)
-    out_root = out_root or new_run_dir(spark, "offline_recommender")
+    out_root = out_root or dataset_store(spark, root)
     uf, mf = als.factor_tables(model, users, movies)
     uf_path = write_version(uf, out_root, "user_factors")
     mf_path = write_version(mf, out_root, "movie_factors")

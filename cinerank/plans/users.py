@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import users
-from cinerank.session import new_run_dir
-from cinerank.sources.store import write_version
+from cinerank.session import dataset_store
+from cinerank.sources.store import read_latest, write_version
 from cinerank.sources.tables import Tables
 
 
@@ -16,16 +16,28 @@ def resolve_users(spark: SparkSession, root: str) -> DataFrame:
     return users.resolve_users(t.requests, t.profiles)
 
 
+def stored_users(spark: SparkSession, store: str, profiles: DataFrame) -> DataFrame:
+    """The stored user table: its newest version, or the profiles before any update."""
+    latest = read_latest(spark, store, "users")
+    return latest if latest is not None else profiles.select("uid", "username", "first", "genres")
+
+
 def register_users(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Bulk registration: new profiles are appended to a new version of the
-    user table, and uids shared by several usernames are reported."""
+    """Bulk registration: new profiles are appended to the stored user table,
+    and uids shared by several usernames are reported.
+
+    The new rows are decided against the given profiles; the stored table
+    gains those of them it does not hold yet, so a rerun adds nothing.
+    """
     t = Tables(spark, root)
     profiles = t.profiles
     fresh = users.register_users(t.requests, profiles)
-    out_root = out_root or new_run_dir(spark, "register_users")
+    out_root = out_root or dataset_store(spark, root)
     path = write_version(fresh, out_root, "registered")
     fresh = spark.read.parquet(path)
-    write_version(users.apply_profile_updates(profiles, fresh.limit(0), fresh), out_root, "users",
+    current = stored_users(spark, out_root, profiles)
+    added = fresh.join(current.select("username"), "username", "left_anti")
+    write_version(users.apply_profile_updates(current, added.limit(0), added), out_root, "users",
                   cluster_by=["uid"], sort_by=["uid"])
     write_version(users.registration_collisions(profiles, fresh), out_root, "uid_collisions")
     return fresh
@@ -39,14 +51,15 @@ def registration_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_user_genres(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Latest preferred-genres request per profile, stored as a new user table version."""
+    """Latest preferred-genres request per profile, written over the stored user table."""
     t = Tables(spark, root)
     profiles = t.profiles
     updated = users.update_user_genres(t.requests, profiles)
-    out_root = out_root or new_run_dir(spark, "update_user_genres")
+    out_root = out_root or dataset_store(spark, root)
     path = write_version(updated, out_root, "updated")
     updated = spark.read.parquet(path)
-    write_version(users.apply_profile_updates(profiles, updated), out_root, "users",
+    current = stored_users(spark, out_root, profiles)
+    write_version(users.apply_profile_updates(current, updated), out_root, "users",
                   cluster_by=["uid"], sort_by=["uid"])
     return updated
 

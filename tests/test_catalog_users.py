@@ -52,3 +52,19 @@ def test_java_string_hash(spark):
 
     assert got == [jhash(n) for n in names]
     assert got[:4] == [96354, 2112, 2112, -2147483648]
+
+
+def test_stored_user_table_keeps_both_updates(spark, sf001, workdir):
+    from pyspark.sql import functions as F
+    from cinerank.sources.store import read_latest
+    from cinerank.sources.tables import Tables
+
+    profiles = Tables(spark, sf001).profiles
+    fresh = us.register_users(spark, sf001, out_root=workdir)
+    updated = us.update_user_genres(spark, sf001, out_root=workdir)
+    us.register_users(spark, sf001, out_root=workdir)
+    stored = read_latest(spark, workdir, "users")
+    assert stored.count() == profiles.count() + fresh.count()
+    got = stored.join(updated.select("uid", F.col("genres").alias("g")), "uid")
+    assert got.filter(F.col("genres") != F.col("g")).count() == 0
+    assert got.filter(F.col("first")).count() == 0

@@ -70,3 +70,26 @@ def genre_top_movies(
         .filter(F.col("rank") <= k)
         .select("genre", "rank", "mid", "avg")
     )
+
+
+def user_genre_affinity(
+    catalog: DataFrame, ratings: DataFrame, k: int = 3, labels: list[str] = GENRE_LABELS
+) -> DataFrame:
+    """(uid, rank, genre, ratings, avg): each user's k most-rated genre labels.
+
+    Labels come from the rated catalogue movies (substring rule, as for the
+    genre lists); a rating of a movie with several labels counts for each.
+    Ties go to the higher average score, then the label name. Counts are
+    combined per (user, label) before the shuffle, and the per-user top-k is
+    cut on each partition first, so a very active user stays cheap.
+    """
+    members = genre_membership(catalog, labels)
+    scored = ratings.filter(F.col("score").isNotNull()).select("uid", "mid", "score")
+    per_label = scored.join(members, "mid").groupBy("uid", "genre").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("score").alias("avg")
+    )
+    order = Window.partitionBy("uid").orderBy(F.desc("ratings"), F.desc(F.round("avg", 6)), F.asc("genre"))
+    return (
+        per_label.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        .select("uid", "rank", "genre", "ratings", "avg")
+    )

@@ -30,6 +30,8 @@ MY_TAGS = "/rest/movies/mytag/{mid}"
 
 # Above this many rows a ranked list is joined by shuffle instead of broadcast.
 BROADCAST_LIST_ROWS = 200_000
+# Requested lengths above this are first bounded by the number of candidates.
+LARGE_LIST_ROWS = 10_000
 
 
 def route_requests(requests: DataFrame, route: str) -> DataFrame:
@@ -63,6 +65,10 @@ def first_n_of_global_list(
     """
     wanted = requests.select("request_id", "num").filter(F.col("num") >= 1)
     longest = wanted.agg(F.max("num")).first()[0] or 1
+    if longest > LARGE_LIST_ROWS:
+        # A very large num is cut to the list's real length, so the top-k
+        # never reserves room for rows that do not exist.
+        longest = max(1, min(longest, candidates.count()))
     ranked = (
         candidates.orderBy(*order)
         .limit(int(longest))

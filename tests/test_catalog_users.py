@@ -68,3 +68,14 @@ def test_stored_user_table_keeps_both_updates(spark, sf001, workdir):
     got = stored.join(updated.select("uid", F.col("genres").alias("g")), "uid")
     assert got.filter(F.col("genres") != F.col("g")).count() == 0
     assert got.filter(F.col("first")).count() == 0
+
+
+def test_global_list_with_huge_num(spark):
+    from pyspark.sql import functions as F
+    from cinerank.operators.requests import first_n_of_global_list
+
+    reqs = spark.createDataFrame([(1, 10**9), (2, 2), (3, 0)], "request_id bigint, num int")
+    cands = spark.range(5).select(F.col("id").alias("mid"), (F.col("id") % 3).alias("count"))
+    got = first_n_of_global_list(reqs, cands, [F.desc("count"), F.asc("mid")])
+    rows = sorted((r.request_id, r.rank, r.mid) for r in got.collect())
+    assert rows == [(1, 1, 2), (1, 2, 1), (1, 3, 4), (1, 4, 0), (1, 5, 3), (2, 1, 2), (2, 2, 1)]

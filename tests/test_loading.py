@@ -181,3 +181,29 @@ def test_tag_file_matches_hand_parser(spark, request, folder, workdir):
             continue
         want[(r.file, r.line_no)] = (uid, mid, f[2].strip(" \t"), ts)
     assert got == want and len(got) > 0
+
+
+def test_clustered_files_cover_narrow_mid_ranges(spark, sf001, workdir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    # Small data would be merged into one file; keep the range partitions apart here.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = ld.write_clustered_ratings(spark, sf001, out_root=workdir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(glob.glob(f"{workdir}/ratings_by_mid/v=*/*.parquet"))
+    assert len(files) > 1
+    ranges = []
+    for path in files:
+        col = pq.read_table(path, columns=["mid"]).column("mid").to_pylist()
+        assert col == sorted(col)
+        ranges.append((col[0], col[-1]))
+    ranges.sort()
+    # Consecutive files share at most a boundary movie (a hot movie may span files).
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    one = out.filter(F.col("mid") == ranges[0][0])
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(mid), EqualTo(mid," in plan

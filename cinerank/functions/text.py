@@ -53,5 +53,14 @@ def tokens(col: Column) -> Column:
 
 
 def double_text(col: Column) -> Column:
-    """A double as the shortest decimal that reads back to it, e.g. 4.0, 4.5, 10.0."""
-    return col.cast("string")
+    """A double as the shortest plain decimal that reads back to it, e.g. 4.0, 0.0005, 10000000.0."""
+    text = col.cast("string")
+    sign, lead, rest, power = (F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i) for i in range(1, 5))
+    power = power.try_cast("int")
+    digits = F.concat(lead, F.regexp_replace(rest, r"^0$", ""))
+    # The digits with zeros on the side where the point moves to.
+    left = F.concat(F.repeat(F.lit("0"), F.greatest(-power, F.lit(0))), digits)
+    both = F.concat(left, F.repeat(F.lit("0"), F.greatest(power + 2 - F.length(digits), F.lit(0))))
+    point = F.greatest(power, F.lit(0)) + 1
+    plain = F.concat(sign, F.substr(both, F.lit(1), point), F.lit("."), F.substr(both, point + 1))
+    return F.when(F.contains(text, F.lit("E")), plain).otherwise(text)

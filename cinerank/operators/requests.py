@@ -6,9 +6,11 @@ one request at a time, so lookups become joins and the work is distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.operators.numbering import number_rows
+
 # Route templates of the request log.
 OFFLINE = "/rest/movies/offline"
 STREAM = "/rest/movies/stream"
@@ -28,10 +30,8 @@ MY_RATINGS = "/rest/movies/myrate"
 MY_STATS = "/rest/movies/stat"
 MY_TAGS = "/rest/movies/mytag/{mid}"
 
-# Above this many rows a ranked list is joined by shuffle instead of broadcast.
-BROADCAST_LIST_ROWS = 200_000
-# Requested lengths above this are first bounded by the number of candidates.
-LARGE_LIST_ROWS = 10_000
+# Ranks joined at once: a request meets a list in blocks of this many ranks.
+RANK_BLOCK = 1024
 
 
 def route_requests(requests: DataFrame, route: str) -> DataFrame:
@@ -57,28 +57,17 @@ def first_n_of_global_list(
 ) -> DataFrame:
     """Answer requests (request_id, num) with the first ``num`` rows of one global order.
 
-    The list is cut to the largest ``num`` asked for with a distributed top-k
-    (each partition keeps its best rows before a single small merge), ranked,
-    and joined to one slot row per requested rank. The work and the join size
-    grow with the answer, not with requests times candidates. ``order`` must
-    break every tie so the ranks are deterministic.
+    The whole list is ranked in parallel. A request is then joined to the blocks
+    of ranks it asks for, so that neither a long list nor a request for all of it
+    lands in one task. ``order`` must break every tie so the ranks are
+    deterministic.
     """
-    wanted = requests.select("request_id", "num").filter(F.col("num") >= 1)
-    longest = wanted.agg(F.max("num")).first()[0] or 1
-    if longest > LARGE_LIST_ROWS:
-        # A very large num is cut to the list's real length, so the top-k
-        # never reserves room for rows that do not exist.
-        longest = max(1, min(longest, candidates.count()))
-    ranked = (
-        candidates.orderBy(*order)
-        .limit(int(longest))
-        .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-        .cache()
+    ranked = number_rows(candidates, order, "place")
+    ranked = ranked.withColumn("block", F.floor(F.col("place") / RANK_BLOCK))
+    length = ranked.agg(F.count(F.lit(1)).alias("length"))
+    wanted = requests.select("request_id", "num").filter(F.col("num") >= 1).join(F.broadcast(length))
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.floor((F.least("num", F.greatest("length", F.lit(1))) - 1) / RANK_BLOCK))
+    asked = wanted.select("request_id", "num", F.explode(blocks).alias("block"))
+    return asked.join(ranked, "block").filter(F.col("place") < F.col("num")).select(
+        "request_id", (F.col("place") + 1).cast("int").alias("rank"), *candidates.columns
     )
-    length = ranked.count()
-    slots = wanted.select(
-        "request_id",
-        F.explode(F.sequence(F.lit(1), F.least(F.col("num"), F.lit(max(length, 1))))).alias("rank"),
-    ).filter(F.col("rank") <= F.lit(length))
-    side = F.broadcast(ranked) if length <= BROADCAST_LIST_ROWS else ranked
-    return slots.join(side, "rank")

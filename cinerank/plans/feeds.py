@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cinerank.operators import feeds, realtime, search
-from cinerank.session import materialize
+from cinerank.operators import feeds, search
+from cinerank.operators.genres import GENRE_LABELS
+from cinerank.plans.realtime import batch_stream_lists
 from cinerank.sources.tables import Tables
-from cinerank.streaming import log
 
 
 def hybrid_similar_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -23,22 +22,6 @@ def offline_feed(spark: SparkSession, root: str) -> DataFrame:
     return feeds.offline_feed(t.requests, t.profiles, t.ratings, t.user_factors, t.movie_factors, t.catalog)
 
 
-def batch_stream_lists(spark: SparkSession, root: str) -> DataFrame:
-    """(uid, recs): the lists the streaming recommender stores after the whole log,
-    computed in one batch job over the stored log."""
-    t = Tables(spark, root)
-    events = materialize(log.parse_rating_events(t.rating_log))
-    users = events.select("uid").distinct()
-    cands = realtime.stream_candidates(events, t.ratings, t.movie_factors)
-    recent = realtime.recent_entries(t.ratings.join(users, "uid", "left_semi"), events)
-    scored = realtime.score_candidates(cands, recent, t.movie_factors)
-    lists = scored.groupBy("uid").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "rid", "r"))),
-                    lambda e: F.struct(e["rid"].alias("rid"), e["r"].alias("r"))).alias("recs"))
-    return users.join(lists, "uid", "left").select(
-        "uid", F.coalesce("recs", F.array().cast("array<struct<rid:bigint,r:double>>")).alias("recs"))
-
-
 def realtime_feed(spark: SparkSession, root: str) -> DataFrame:
     """Stream requests answered with streaming lists or a genre fallback, with details."""
     t = Tables(spark, root)
@@ -48,9 +31,7 @@ def realtime_feed(spark: SparkSession, root: str) -> DataFrame:
 # SQL (DuckDB dialect) stating what the feed jobs return, over the tables as views; the tests compare each job with it.
 _USABLE = ("features IS NOT NULL AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) "
            "OR isinf(x))) = 0")
-_LABELS = ("['Action', 'Adventure', 'Animation', 'Comedy', 'Crime', 'Documentary', 'Drama', 'Family', "
-           "'Fantasy', 'Foreign', 'History', 'Horror', 'Music', 'Mystery', 'Romance', 'Science', 'Tv', "
-           "'Thriller', 'War', 'Western']")
+_LABELS = str(list(GENRE_LABELS))
 
 OFFLINE_FEED_SQL = f"""
 WITH q AS (SELECT q.request_id, q.num, p.uid, p.genres

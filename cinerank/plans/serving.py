@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, feeds, search, users
 from cinerank.operators import requests as rq
-
-from cinerank.plans.feeds import batch_stream_lists
 from cinerank.plans.loading import _new_events
+from cinerank.plans.realtime import batch_stream_lists
 from cinerank.sources.tables import Tables
 
 # Every answer row: the request, its route, a position in the answer, the movie

@@ -18,11 +18,12 @@ MOVIE_FIELDS = [
     "name", "descri", "timelong", "issue", "shoot", "language", "genres", "actors", "directors",
 ]
 
-# One CSV field: a quoted field (commas allowed, "" is one quote) or an unquoted
-# field that does not start with a quote.
-_CSV_FIELD = r'"(?:[^"]|"")*"|(?!")[^,]*'
-_CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*$"
-_CSV_PIECE = rf"(?:^|,)({_CSV_FIELD})"
+# Parts of a CSV line that has a comma put before it: a field's first quoted part, a
+# further quoted part (two quotes in a row stand for one), or an unquoted field. No
+# group repeats, so that fields and lines may have any length.
+_CSV_PART = r'\G(?:,"[^"]*+"|"[^"]*+"|,(?!")[^,]*+)'
+# Marks field starts; where the text itself has the first character, an "a" follows it.
+_MARK, _START = "\x01", "\x01b"
 
 
 def _strip_line_end(line: Column) -> Column:
@@ -83,21 +84,22 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     ).select("file", "line_no", "line", "reason", "uid", "mid", "score", "timestamp")
 
 
+def _csv_fields(text: Column) -> Column:
+    """The fields of a CSV line, or null if its quoting is broken."""
+    whole = F.concat(F.lit(","), F.replace(text, F.lit(_MARK), F.lit(_MARK + "a")))
+    parts = F.regexp_extract_all(whole, F.lit(_CSV_PART), F.lit(0))
+    marked = F.transform(parts, lambda p: F.when(p.startswith(","), F.concat(F.lit(_START), F.substr(p, F.lit(2)))).otherwise(p))
+    fields = F.split(F.substr(F.array_join(marked, ""), F.lit(len(_START) + 1)), _START, -1)
+    plain = F.transform(fields, lambda f: F.replace(_unquote_expr(f), F.lit(_MARK + "a"), F.lit(_MARK)))
+    return F.when(F.length(F.array_join(parts, "")) == F.length(whole), plain)
+
+
 def parse_tag_lines(lines: DataFrame) -> DataFrame:
     """Comma-separated ``uid,mid,tag,timestamp`` lines where a field in double
     quotes may hold commas and ``""`` stands for one quote."""
-    text = _strip_line_end(F.col("line"))
-    pieces = F.regexp_extract_all(text, F.lit(_CSV_PIECE), 1)
-    base = lines.select(
-        "file", "line_no", "line",
-        text.rlike(_CSV_LINE).alias("_quoting_ok"),
-        pieces.alias("_f"),
-    )
-    unq = F.transform(F.col("_f"), lambda x: _unquote_expr(x))
+    base = lines.select("file", "line_no", "line", _csv_fields(_strip_line_end(F.col("line"))).alias("_u"))
     parsed = base.select(
-        "file", "line_no", "line", "_quoting_ok", F.size("_f").alias("_n"), unq.alias("_u"),
-    ).select(
-        "file", "line_no", "line", "_quoting_ok", "_n",
+        "file", "line_no", "line", F.col("_u").isNotNull().alias("_quoting_ok"), F.size("_u").alias("_n"),
         parse_long(trim_ws(F.get(F.col("_u"), 0))).alias("uid"),
         parse_long(trim_ws(F.get(F.col("_u"), 1))).alias("mid"),
         F.trim(F.get(F.col("_u"), 2), F.lit(" \t")).alias("tag"),

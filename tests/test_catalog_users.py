@@ -79,3 +79,26 @@ def test_global_list_with_huge_num(spark):
     got = first_n_of_global_list(reqs, cands, [F.desc("count"), F.asc("mid")])
     rows = sorted((r.request_id, r.rank, r.mid) for r in got.collect())
     assert rows == [(1, 1, 2), (1, 2, 1), (1, 3, 4), (1, 4, 0), (1, 5, 3), (2, 1, 2), (2, 2, 1)]
+
+
+def test_global_list_over_many_partitions(spark):
+    from pyspark.sql import functions as F
+    from cinerank.operators.requests import first_n_of_global_list
+
+    reqs = spark.createDataFrame([(1, 10**9), (2, 1500)], "request_id bigint, num int")
+    cands = spark.range(0, 5000, 1, 40).select(F.col("id").alias("mid"), (F.col("id") % 7).alias("count"))
+    got = first_n_of_global_list(reqs, cands, [F.desc("count"), F.asc("mid")])
+    want = [mid for _, mid in sorted((-(m % 7), m) for m in range(5000))]
+    rows = {key: [r.mid for r in got.filter(F.col("request_id") == key).orderBy("rank").collect()] for key in (1, 2)}
+    assert rows == {1: want, 2: want[:1500]}
+
+
+def test_profiles_that_share_an_id_are_updated_apart(spark):
+    from cinerank.operators.users import apply_profile_updates
+
+    # Two made-up names with one string hash.
+    kinds = "uid bigint, username string, first boolean, genres array<string>"
+    profiles = spark.createDataFrame([(2112, "Aa", True, []), (2112, "BB", True, ["War"])], kinds)
+    updated = spark.createDataFrame([(2112, "Aa", False, ["Drama"])], kinds)
+    got = {r.username: (r.first, r.genres) for r in apply_profile_updates(profiles, updated).collect()}
+    assert got == {"Aa": (False, ["Drama"]), "BB": (True, ["War"])}

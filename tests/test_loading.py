@@ -64,7 +64,7 @@ def _csv_by_hand(line):
 def test_tag_lines_match_hand_parser(spark):
     # Made-up tag lines for this test, including malformed ones.
     lines = [
-        '15,1955,dentist,1193435061', '1,2,"a, b",3', '1,2,"say ""hi""",3', '1,2,,3',
+        '3,44,slow ending,1200000000', '1,2,"a, b",3', '1,2,"say ""hi""",3', '1,2,,3',
         '1,2,x,3,', '1,2,"open,3', 'a,2,x,3', '1,2, \tpadded\t ,3\r', '', '1,2,x',
         '1,2,5",3', '  7 ,8,t,9', '1,2,x,3.0', '1,2,"",3',
     ]
@@ -93,16 +93,26 @@ def test_tag_lines_match_hand_parser(spark):
     assert got == want
 
 
+def test_tag_lines_of_any_length(spark):
+    # Made-up lines: long quoted texts, very many quotes, and nothing but commas.
+    lines = ['1,2,"' + "a, b" * 25_000 + '",3', '1,2,"' + '""' * 50_000 + '",3', "," * 100_000, '1,2,"\x01a, \x01b",3']
+    rows = [("tags-0.csv", i, line) for i, line in enumerate(lines)]
+    parsed = rf.parse_tag_lines(spark.createDataFrame(rows, "file string, line_no bigint, line string"))
+    found = [(r.reason, r.tag) for r in parsed.orderBy("line_no").collect()]
+    assert found[:2] == [(None, "a, b" * 25_000), (None, '"' * 50_000)]
+    assert found[2][0] == "field_count" and found[3] == (None, "\x01a, \x01b")
+
+
 def test_movie_line_golden(spark):
     # A sample line in the loader's format, made up for this test.
-    line = ("﻿151^Rob Roy (1995)^In the highlands ....^139 minutes^August 26, 1997^1995^English "
-            "^Action|Drama|Romance|War ^Liam Neeson|Jessica Lange^Michael Caton-Jones\r")
+    line = ("﻿907^Paper Lanterns (2003)^A clockmaker moves to the coast.^95 minutes^May 3, 2004^2003^English "
+            "^Comedy|Family ^Ada Quill|Tom Ferrow^Ines Marlowe\r")
     df = spark.createDataFrame([("movies-0.dat", 1, line), ("movies-0.dat", 2, "mid^name")],
                                "file string, line_no bigint, line string")
     parsed = rf.parse_movie_lines(df)
     rows = rf.accepted(parsed, rf.MOVIE_COLUMNS).collect()
-    assert len(rows) == 1 and rows[0].mid == 151 and rows[0].language == "English"
-    assert rows[0].directors == "Michael Caton-Jones"
+    assert len(rows) == 1 and rows[0].mid == 907 and rows[0].language == "English"
+    assert rows[0].directors == "Ines Marlowe"
     assert [r.reason for r in rf.rejected(parsed).collect()] == ["field_count"]
 
 

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinerank.operators import feeds, search
+from cinerank.operators import factors, feeds, search
+from cinerank.operators import requests as rq
 from cinerank.operators.genres import GENRE_LABELS
+from cinerank.plans.models import PUBLISH_MOVIE_RECS_SQL, USER_RECOMMENDATIONS_SQL, publish_movie_recs
 from cinerank.plans.realtime import batch_stream_lists
+from cinerank.plans.statistics import STATISTICS_REFRESH_SQL, statistics_refresh
+from cinerank.session import dataset_store
+from cinerank.sources.store import write_version
 from cinerank.sources.tables import Tables
 
 
@@ -28,6 +34,30 @@ def realtime_feed(spark: SparkSession, root: str) -> DataFrame:
     return feeds.realtime_feed(t.requests, t.profiles, batch_stream_lists(spark, root), t.catalog, t.ratings)
 
 
+def stored_list_lookup(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """User, similar-movie and genre requests answered straight from published lists.
+
+    Publishes the lists of the stored factors and ratings, then looks up the first
+    ``num`` entries of each requested key. An unknown key gives no rows.
+    """
+    t, out_root = Tables(spark, root), out_root or dataset_store(spark, root)
+    ranked = factors.user_recommendations(t.ratings, t.user_factors, t.movie_factors, t.catalog)
+    path = write_version(factors.publish_lists(ranked, "uid", "mid", "score"), out_root, "user_lists", cluster_by=["uid"])
+    user_lists = spark.read.parquet(path)
+    movie_lists, genre_lists = publish_movie_recs(spark, root, out_root), statistics_refresh(spark, root, out_root)
+    ids = t.profiles.groupBy("username").agg(F.min("uid").alias("uid"))
+    asked = {
+        "user": (user_lists, rq.route_requests(t.requests, rq.OFFLINE).join(ids, "username"), "uid"),
+        "movie": (movie_lists, rq.route_requests(t.requests, rq.SAME), "mid"),
+        "genre": (genre_lists, rq.route_requests(t.requests, rq.GENRE_SEARCH), "genres"),
+    }
+    found = [
+        feeds.lookup_recs(lists, requests, key).select("request_id", F.lit(kind).alias("kind"), "rank", "rid", "r")
+        for kind, (lists, requests, key) in asked.items()
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 # SQL (DuckDB dialect) stating what the feed jobs return, over the tables as views; the tests compare each job with it.
 _USABLE = ("features IS NOT NULL AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) "
            "OR isinf(x))) = 0")
@@ -60,3 +90,18 @@ SELECT e.request_id, CAST(e.rank AS INTEGER) AS rank, e.mid, trim(c.name, ' \t\r
        coalesce(a.avg, 0.0) AS avg_score, e.source
 FROM e JOIN cat c USING (mid) LEFT JOIN av a USING (mid)
 """
+
+STORED_LIST_LOOKUP_SQL = f"""
+WITH q AS (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE num >= 1 ORDER BY request_id),
+u AS ({USER_RECOMMENDATIONS_SQL}), m AS ({PUBLISH_MOVIE_RECS_SQL}), g AS ({STATISTICS_REFRESH_SQL}),
+p AS (SELECT username, min(uid) AS uid FROM user_profiles GROUP BY username),
+l AS (SELECT q.request_id, q.num, 'movie' AS kind, m.recs FROM q JOIN m USING (mid)
+      WHERE route = '/rest/movies/same/{{mid}}'
+      UNION ALL SELECT q.request_id, q.num, 'genre', g.recs FROM q JOIN g USING (genres) WHERE route = '/rest/movies/genres'),
+e AS (SELECT request_id, num, kind, unnest(recs) AS e, generate_subscripts(recs, 1) AS rank FROM l)
+SELECT request_id, kind, CAST(rank AS INTEGER) AS rank, e.rid AS rid, e.r AS r FROM e WHERE rank <= num
+UNION ALL
+SELECT q.request_id, 'user', CAST(u.rank AS INTEGER), u.mid, u.score
+FROM q JOIN p USING (username) JOIN u ON u.uid = p.uid
+WHERE q.route = '/rest/movies/offline' AND u.rank <= q.num
+"""

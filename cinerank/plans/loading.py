@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinerank.functions import epoch_seconds
 from cinerank.operators import requests as rq
 from cinerank.operators.search import build_search_index, field_stats, term_stats
-from cinerank.session import dataset_store
+from cinerank.session import dataset_store, materialize
 from cinerank.sources import raw_files as rf
 from cinerank.sources.store import read_all_versions, write_version
 from cinerank.sources.tables import SCHEMAS, Tables, read_table
@@ -18,7 +18,7 @@ from cinerank.streaming.log import rating_log_lines
 
 
 def _load(spark, root, out_root, prefix, parser, columns, name, cluster_by, job) -> DataFrame:
-    parsed = parser(rf.lines_of(Tables(spark, root).source_lines, prefix))
+    parsed = materialize(parser(rf.lines_of(Tables(spark, root).source_lines, prefix)))
     out_root = out_root or dataset_store(spark, root)
     write_version(rf.rejected(parsed), out_root, f"{name}_rejects")
     path = write_version(rf.accepted(parsed, columns), out_root, name,
@@ -51,6 +51,30 @@ _KINDS = [
 ]
 
 
+def delivered_movies(movies: DataFrame) -> DataFrame:
+    """One row per movie id: the last delivered line wins as a whole, empty fields included."""
+    last = F.max_by(F.struct(*rf.MOVIE_FIELDS), F.struct("file", "line_no"))
+    return movies.groupBy("mid").agg(last.alias("m")).select("mid", "m.*")
+
+
+def store_corpus(movies: DataFrame, tags: DataFrame, out_root: str) -> DataFrame:
+    """The search corpus of ``movies`` and ``tags``, stored in place of the earlier one."""
+    terms = build_search_index(movies, tags.select("uid", "mid", "tag", "timestamp"))
+    path = write_version(terms, out_root, "search_terms", cluster_by=["field", "term"], sort_by=["field", "term", "mid"])
+    index = movies.sparkSession.read.parquet(path)
+    write_version(field_stats(index), out_root, "search_field_stats")
+    write_version(term_stats(index), out_root, "search_term_stats")
+    return index
+
+
+def bulk_load_corpus(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The search corpus of the delivered files alone: one document per movie, with its delivered tags."""
+    lines = Tables(spark, root).source_lines
+    movies = rf.accepted(rf.parse_movie_lines(rf.lines_of(lines, "movies-")), rf.MOVIE_COLUMNS)
+    tags = rf.accepted(rf.parse_tag_lines(rf.lines_of(lines, "tags-")), rf.TAG_COLUMNS)
+    return store_corpus(delivered_movies(movies), tags, out_root or dataset_store(spark, root))
+
+
 def bulk_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The loader job: every raw file parsed, base tables and rejects stored,
     and the search corpus rebuilt from the loaded movies and tags.
@@ -61,7 +85,7 @@ def bulk_load(spark: SparkSession, root: str, out_root: str | None = None) -> Da
     """
     lines = Tables(spark, root).source_lines
     out_root = out_root or dataset_store(spark, root)
-    parsed = {prefix: parser(rf.lines_of(lines, prefix)) for prefix, parser in _KINDS}
+    parsed = {prefix: materialize(parser(rf.lines_of(lines, prefix))) for prefix, parser in _KINDS}
 
     movies = rf.accepted(parsed["movies-"], rf.MOVIE_COLUMNS)
     ratings = rf.accepted(parsed["ratings-"], rf.RATING_COLUMNS)
@@ -75,18 +99,7 @@ def bulk_load(spark: SparkSession, root: str, out_root: str | None = None) -> Da
         rejects = r if rejects is None else rejects.unionByName(r)
     rejects_path = write_version(rejects, out_root, "rejects")
 
-    # The corpus takes the last delivered text of each movie id.
-    loaded = spark.read.parquet(movies_path)
-    latest = loaded.groupBy("mid").agg(
-        F.max_by(F.struct(*rf.MOVIE_FIELDS), F.struct("file", "line_no")).alias("m")
-    ).select("mid", "m.*")
-    index_path = write_version(
-        build_search_index(latest, spark.read.parquet(tags_path).select("uid", "mid", "tag", "timestamp")),
-        out_root, "search_terms", cluster_by=["field", "term"], sort_by=["field", "term", "mid"],
-    )
-    index = spark.read.parquet(index_path)
-    write_version(field_stats(index), out_root, "search_field_stats")
-    write_version(term_stats(index), out_root, "search_term_stats")
+    store_corpus(delivered_movies(spark.read.parquet(movies_path)), spark.read.parquet(tags_path), out_root)
 
     # The report counts the stored outputs, so no line is parsed again.
     stored = [spark.read.parquet(p).select("file") for p in (movies_path, ratings_path, tags_path)]

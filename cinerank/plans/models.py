@@ -7,16 +7,25 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.functions import dot
 from cinerank.operators import als, factors
-from cinerank.session import dataset_store
+from cinerank.operators.realtime import recent_ratings
+from cinerank.session import dataset_store, materialize
+from cinerank.plans.stream_jobs import PARSE_RATING_EVENTS_SQL
 from cinerank.sources.store import write_version
 from cinerank.sources.tables import Tables
+from cinerank.streaming.log import parse_rating_events
 
 
-def train_als(spark: SparkSession, root: str, out_root: str | None = None, seed: int = 42) -> DataFrame:
+def train_als(
+    spark: SparkSession, root: str, out_root: str | None = None, seed: int = 42, ratings: DataFrame | None = None,
+) -> DataFrame:
     """ALS (rank 70, 5 iterations, regularization 0.01) on all ratings, published as
-    (kind, id, features) rows with the original 64-bit ids; the model is saved."""
-    model, users, movies, rows = als.train(Tables(spark, root).ratings, seed=seed)
+    (kind, id, features) rows with the original 64-bit ids; the model is saved.
+
+    ``ratings`` stands for the stored rating table where given.
+    """
+    model, users, movies, rows = als.train(Tables(spark, root).ratings if ratings is None else ratings, seed=seed)
     out_root = out_root or dataset_store(spark, root)
     model.write().save(f"{out_root}/als_model/v={time.time_ns():020d}")
     uf, mf = als.factor_tables(model, users, movies)
@@ -70,7 +79,8 @@ def tune_als(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     The ratings are indexed and cached once; each of the 15 fits is itself a
     distributed job over the cached rows. Fits are made on scores centered at
     the global mean, so even the strongest regularization in the grid does no
-    worse than predicting the mean.
+    worse than predicting the mean. The best setting is that for centered scores;
+    ``train_als`` fits plain ones.
     """
     users, movies, rows = als.prepare(Tables(spark, root).ratings)
     results = []
@@ -90,15 +100,19 @@ def offline_recommender(spark: SparkSession, root: str, out_root: str | None = N
     """The offline job: one ALS fit, then per-user top-ten lists and per-movie
     similar-movie lists, each stored as a new version."""
     t = Tables(spark, root)
-    ratings = t.ratings
+    return store_recommendations(t.ratings, t.catalog, out_root or dataset_store(spark, root), seed)
+
+
+def store_recommendations(ratings: DataFrame, catalog: DataFrame, out_root: str, seed: int = 42) -> DataFrame:
+    """Fit ALS on ``ratings``, store factors, user lists and similar-movie lists, and return the user lists."""
+    spark = ratings.sparkSession
     model, users, movies, rows = als.train(ratings, seed=seed)
-    out_root = out_root or dataset_store(spark, root)
     uf, mf = als.factor_tables(model, users, movies)
     uf_path = write_version(uf, out_root, "user_factors")
     mf_path = write_version(mf, out_root, "movie_factors")
     rows.unpersist()
     uf, mf = spark.read.parquet(uf_path), spark.read.parquet(mf_path)
-    recs = factors.user_recommendations(ratings, uf, mf, t.catalog)
+    recs = factors.user_recommendations(ratings, uf, mf, catalog)
     user_lists = factors.publish_lists(recs, "uid", "mid", "score")
     path = write_version(user_lists, out_root, "user_recs", cluster_by=["uid"], sort_by=["uid"])
     movie_lists = factors.publish_lists(factors.item_similarity(mf), "mid", "rid", "r")
@@ -106,6 +120,39 @@ def offline_recommender(spark: SparkSession, root: str, out_root: str | None = N
     return spark.read.parquet(path)
 
 
+def recommendation_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How often users went on to rate, and to like, the movie at each position of their list."""
+    live = parse_rating_events(Tables(spark, root).rating_log)
+    seen = live.groupBy("uid", "mid").agg(F.max((F.col("score") > 3).cast("int")).alias("liked"))
+    both = user_recommendations(spark, root).join(seen, ["uid", "mid"], "left")
+    return both.groupBy("rank").agg(
+        F.count(F.lit(1)).alias("lists"), F.count("liked").alias("rated"), F.count(F.when(F.col("liked") == 1, 1)).alias("liked")
+    )
+
+
+def holdout_evaluation(spark: SparkSession, root: str, out_root: str | None = None, seed: int = 42) -> DataFrame:
+    """Predictions for each user's newest rating by a model that never saw the pair.
+
+    Every rating of a held-out (uid, mid) is kept from training. A prediction is
+    null when the user or the movie has no other rating. The root mean squared
+    error and that of always predicting the mean are stored as ``holdout_report``.
+    """
+    ratings = Tables(spark, root).ratings
+    held = materialize(recent_ratings(ratings, 1).select("uid", "mid", "score"))
+    model, users, movies, rows = als.train(ratings.join(held, ["uid", "mid"], "left_anti"), seed=seed)
+    uf, mf = als.factor_tables(model, users, movies)
+    pairs = held.join(uf.withColumnRenamed("features", "u"), "uid", "left").join(mf.withColumnRenamed("features", "m"), "mid", "left")
+    predicted = materialize(pairs.select("uid", "mid", "score", dot(F.col("u"), F.col("m")).alias("prediction")))
+    mean = rows.agg(F.avg("score")).first()[0]
+    rows.unpersist()
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("score") - guess, F.lit(2))))
+    report = predicted.filter("prediction is not null").agg(
+        F.count(F.lit(1)).alias("n"), error(F.col("prediction")).alias("rmse"), error(F.lit(mean)).alias("mean_rmse")
+    )
+    write_version(report, out_root or dataset_store(spark, root), "holdout_report")
+    return predicted
+
+
 # SQL (DuckDB dialect) stating what the factor jobs return, over the tables as views; the tests compare each job with it.
 _USABLE = ("features IS NOT NULL AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) "
            "OR isinf(x))) = 0")
@@ -155,3 +202,10 @@ def approximate_item_similarity(spark: SparkSession, root: str, seed: int = 7) -
 PUBLISH_MOVIE_RECS_SQL = f"""
 SELECT mid, list({{'rid': rid, 'r': r}} ORDER BY rank) AS recs FROM ({ITEM_SIMILARITY_SQL}) GROUP BY mid
 """
+
+RECOMMENDATION_HITS_SQL = f"""
+WITH u AS ({USER_RECOMMENDATIONS_SQL}), e AS ({PARSE_RATING_EVENTS_SQL}),
+s AS (SELECT uid, mid, max(score) > 3 AS liked FROM e GROUP BY uid, mid)
+SELECT u.rank, count(*) AS lists, count(s.liked) AS rated, count(*) FILTER (WHERE s.liked) AS liked
+FROM u LEFT JOIN s ON s.uid = u.uid AND s.mid = u.mid GROUP BY u.rank
+"""

@@ -17,10 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 2048
-# A block table is broadcast when its vectors take at most this many bytes;
-# beyond it, block pairs are formed with a shuffle join.
-BROADCAST_BLOCK_BYTES = 256 * 1024 * 1024
+DEFAULT_BLOCK_ROWS = 1024
 
 
 def block_count(n_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
@@ -85,18 +82,11 @@ def _top_k_kernel(k: int, positive_only: bool):
     return run, "uid bigint, mid bigint, score double"
 
 
-def _vector_bytes(vectors: DataFrame, n_rows: int) -> int:
-    first = vectors.select(F.size("features").alias("d")).head(1)
-    return n_rows * (first[0]["d"] if first else 0) * 8
+def _block_pairs(left_blocks: DataFrame, right_blocks: DataFrame, n_right: int, upper_only: bool) -> DataFrame:
+    """Every left block beside every right block, with the pairs dealt out evenly over tasks.
 
-
-def _block_pairs(
-    left_blocks: DataFrame, right_blocks: DataFrame, n_right: int, upper_only: bool, broadcast_right: bool = False,
-) -> DataFrame:
-    """Join every left block to every right block through an exploded block id.
-
-    With ``broadcast_right`` (the caller has checked the right side's size)
-    the right blocks are sent to every task and the left side does not move.
+    Spark picks the join from the size it measures: small right blocks go to every
+    task, large ones are shuffled.
     """
     lo = F.col("block") if upper_only else F.lit(0)
     expanded = left_blocks.select(
@@ -105,7 +95,7 @@ def _block_pairs(
         F.explode(F.sequence(lo, F.lit(n_right - 1))).alias("r_block"),
     )
     right = right_blocks.select(F.col("block").alias("r_block"), F.col("rows").alias("r_rows"))
-    return expanded.join(F.broadcast(right) if broadcast_right else right, "r_block")
+    return expanded.repartition("l_block", "r_block").join(right, "r_block")
 
 
 def top_k_products(
@@ -117,13 +107,11 @@ def top_k_products(
     ``left`` and ``right`` have columns (id, features). Each block pair
     emits about k rows per left row; the caller ranks them exactly.
     """
-    n_left, n_right = left.count(), right.count()
-    lb = blockify(left, block_count(n_left, block_rows))
-    nr = block_count(n_right, block_rows)
+    lb = blockify(left, block_count(left.count(), block_rows))
+    nr = block_count(right.count(), block_rows)
     rb = blockify(right, nr)
     run, schema = _top_k_kernel(k, positive_only)
-    small = _vector_bytes(right, n_right) <= BROADCAST_BLOCK_BYTES
-    return _block_pairs(lb, rb, nr, upper_only=False, broadcast_right=small).select(
+    return _block_pairs(lb, rb, nr, upper_only=False).select(
         "l_rows", "r_rows").mapInArrow(run, schema)
 
 
@@ -170,12 +158,10 @@ def similar_pairs(vectors: DataFrame, threshold: float, block_rows: int = DEFAUL
     Only block pairs with left <= right are multiplied, and each hit is
     emitted in both directions.
     """
-    n = vectors.count()
-    nb = block_count(n, block_rows)
+    nb = block_count(vectors.count(), block_rows)
     blocks = blockify(vectors, nb)
     run, schema = _similar_kernel(threshold)
-    small = _vector_bytes(vectors, n) <= BROADCAST_BLOCK_BYTES
-    return _block_pairs(blocks, blocks, nb, upper_only=True, broadcast_right=small).select(
+    return _block_pairs(blocks, blocks, nb, upper_only=True).select(
         "l_block", "r_block", "l_rows", "r_rows"
     ).mapInArrow(run, schema)
 
@@ -210,11 +196,9 @@ def _cross_kernel(threshold: float):
 def cross_similar(left: DataFrame, right: DataFrame, threshold: float,
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """(mid, rid, r): pairs of a left and a different right vector with cosine above threshold."""
-    n_right = right.count()
-    nl, nr = block_count(left.count(), block_rows), block_count(n_right, block_rows)
+    nl, nr = block_count(left.count(), block_rows), block_count(right.count(), block_rows)
     run, schema = _cross_kernel(threshold)
-    small = _vector_bytes(right, n_right) <= BROADCAST_BLOCK_BYTES
-    return _block_pairs(blockify(left, nl), blockify(right, nr), nr, upper_only=False, broadcast_right=small).select(
+    return _block_pairs(blockify(left, nl), blockify(right, nr), nr, upper_only=False).select(
         "l_rows", "r_rows"
     ).mapInArrow(run, schema)
 

@@ -131,3 +131,13 @@ def test_offline_recommender_lists(spark, sf0001, workdir):
     assert factors.rating_rmse(ratings, uf, mf).first().rmse <= 0.8 * _mean_error(ratings)
     sims = read_latest(spark, workdir, "movie_recs")
     assert sims.count() == factors.item_similarity(mf).select("mid").distinct().count()
+
+
+def test_twice_the_movies_need_clearly_less_than_four_times_the_pairs():
+    from cinerank.operators.factors import key_shape
+
+    def pairs(n):
+        bits, bands = key_shape(n, 0.6, 0.92)
+        return bands * n * n / 2**bits
+
+    assert all(pairs(2 * n) < 3.2 * pairs(n) for n in (1_000, 20_000, 1_000_000))

@@ -9,7 +9,7 @@ from cinerank.operators import factors, feeds, search
 from cinerank.operators import requests as rq
 from cinerank.operators.genres import GENRE_LABELS
 from cinerank.plans.models import PUBLISH_MOVIE_RECS_SQL, USER_RECOMMENDATIONS_SQL, publish_movie_recs
-from cinerank.plans.realtime import batch_stream_lists
+from cinerank.plans.realtime import REALTIME_RECOMMENDATIONS_SQL, batch_stream_lists
 from cinerank.plans.statistics import STATISTICS_REFRESH_SQL, statistics_refresh
 from cinerank.session import dataset_store
 from cinerank.sources.store import write_version
@@ -105,3 +105,21 @@ SELECT q.request_id, 'user', CAST(u.rank AS INTEGER), u.mid, u.score
 FROM q JOIN p USING (username) JOIN u ON u.uid = p.uid
 WHERE q.route = '/rest/movies/offline' AND u.rank <= q.num
 """
+
+REALTIME_FEED_SQL = f"""
+WITH q AS (SELECT q.request_id, q.num, p.uid, p.genres
+           FROM (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE route = '/rest/movies/stream'
+                 ORDER BY request_id) q JOIN user_profiles p ON p.username = q.username WHERE q.num >= 1),
+cat AS (SELECT DISTINCT ON (mid) * FROM movie_catalog ORDER BY mid),
+av AS (SELECT mid, avg(score) AS avg FROM movie_ratings WHERE score IS NOT NULL GROUP BY mid),
+s AS ({REALTIME_RECOMMENDATIONS_SQL}), g AS ({STATISTICS_REFRESH_SQL}),
+cold AS (SELECT q.request_id, q.num, list_filter({_LABELS}, lambda g: contains(
+                  lower(q.genres[(q.uid % len(q.genres) + len(q.genres)) % len(q.genres) + 1]), lower(g)))[1] AS genres
+         FROM q WHERE len(q.genres) > 0 AND q.uid NOT IN (SELECT uid FROM s WHERE len(recs) > 0)),
+l AS (SELECT request_id, num, recs, 'stream' AS source FROM q JOIN s USING (uid)
+      UNION ALL SELECT request_id, num, recs, 'genre' FROM cold JOIN g USING (genres)),
+e AS (SELECT request_id, num, source, unnest(recs) AS e, generate_subscripts(recs, 1) AS rank FROM l)
+SELECT e.request_id, CAST(e.rank AS INTEGER) AS rank, c.mid, trim(c.name, ' \t\r\n') AS name,
+       coalesce(a.avg, 0.0) AS avg_score, e.source
+FROM e JOIN cat c ON c.mid = e.e.rid LEFT JOIN av a ON a.mid = c.mid WHERE e.rank <= e.num
+"""

@@ -39,10 +39,13 @@ def test_hybrid_blend_follows_shares(spark, sf001):
     assert ranks.filter(F.col("m") != F.col("c")).count() == 0
 
 
-def test_realtime_feed_falls_back_to_genres(spark, sf001):
-    out = fd.realtime_feed(spark, sf001)
-    sources = {r.source for r in out.select("source").distinct().collect()}
-    assert sources <= {"stream", "genre"} and out.count() > 0
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_realtime_feed_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    out = fd.realtime_feed(spark, root)
+    assert assert_same(out, duck(root), fd.REALTIME_FEED_SQL) > 0
+    if folder == "sf001":
+        assert {r.source for r in out.select("source").distinct().collect()} == {"stream", "genre"}
 
 
 def test_lookup_recs_takes_first_entries(spark):

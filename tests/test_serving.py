@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
-from cinerank.plans import serving
+from cinerank.operators import requests as rq
+from cinerank.plans import catalog, feeds, search, serving, users
 from cinerank.sources.tables import Tables
+from tests.sqlcheck import rows_of_spark
 
 
 def test_every_answered_route_appears(spark, sf001):
@@ -15,3 +17,30 @@ def test_every_answered_route_appears(spark, sf001):
     over = out.filter(F.col("rank").isNotNull()).groupBy("request_id", "route").agg(F.max("rank").alias("m")) \
         .join(req, "request_id").filter(F.col("num").isNotNull() & (F.col("m") > F.greatest("num", F.lit(1)) * 2))
     assert over.count() == 0
+
+
+def test_answers_equal_those_of_each_routes_own_job(spark, sf001):
+    out = serving.serve_request_log(spark, sf001).cache()
+    jobs = {
+        rq.OFFLINE: (feeds.offline_feed, ["rank", "mid", "avg_score", "source"]),
+        rq.STREAM: (feeds.realtime_feed, ["rank", "mid", "avg_score", "source"]),
+        rq.HOT: (catalog.hot_movies, ["rank", "mid", "count", "year_month"]),
+        rq.MOST_RATED: (catalog.most_rated_movies, ["rank", "mid", "count", None]),
+        rq.NEW: (catalog.newest_movies, ["rank", "mid", None, "issue"]),
+        rq.NAME_SEARCH: (search.fuzzy_name_search, ["rank", "mid", "score", None]),
+        rq.GENRE_SEARCH: (search.fuzzy_genre_search, ["rank", "mid", "score", None]),
+        rq.SAME: (feeds.hybrid_similar_movies, ["rank", "mid", "r", "source"]),
+        rq.TAGS: (catalog.movie_tag_lookup, [None, None, "timestamp", "tag"]),
+        rq.MY_RATINGS: (users.user_rating_history, [None, "mid", "score", "name"]),
+        rq.MY_STATS: (users.user_rating_histogram, [None, None, "count", "score"]),
+        rq.MY_TAGS: (users.user_movie_tags, [None, None, "timestamp", "tag"]),
+    }
+    kinds = {"rank": "int", "mid": "bigint", "value": "double", "text": "string"}
+    for route, (job, columns) in jobs.items():
+        shaped = [
+            (F.lit(None) if c is None else F.col(c)).cast(kind).alias(name)
+            for c, (name, kind) in zip(columns, kinds.items(), strict=True)
+        ]
+        want = job(spark, sf001).select("request_id", *shaped)
+        got = out.filter(F.col("route") == route).select("request_id", *kinds)
+        assert rows_of_spark(got) == rows_of_spark(want), route

@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,6 +36,17 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(names)
 
 
+def files_state(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present files below ``paths``: it changes with any name, size or modification time.
+
+    The contents are not read.
+    """
+    files = spark.read.format("binaryFile").load(list(paths))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
+    return f"{count}-{int(total or 0) & (2**64 - 1):016x}"
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     versions = _versions(spark, f"{root}/{name}")
     return f"{root}/{name}/{versions[-1]}" if versions else None

@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import islice
+from functools import reduce
+from itertools import chain, islice
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.texts import EachText, add_fields, plain_words, quoted, struct_function, unused_name
+from cinerank.session import materialize
 
 HITS = "array<struct<item:bigint,n_item_shingles:bigint,n_shared:bigint,containment:double>>"
 _HITS_ARROW = pa.list_(
@@ -74,6 +76,17 @@ class _Search:
         return (self.index.value.hits(text),)
 
 
+def _blocks(rows: DataFrame, length: int, share: float, most: int) -> Iterator[ItemIndex]:
+    """The items (id, text) in indexes of about ``most`` shingles; one at least, and one at a time."""
+    block = ItemIndex(length, share)
+    for key, value in rows.toLocalIterator():
+        if block.size >= most:
+            yield block
+            block = ItemIndex(length, share)
+        block.add(key, value)
+    yield block
+
+
 def contaminated(
     docs: DataFrame,
     items: DataFrame,
@@ -88,25 +101,38 @@ def contaminated(
 ) -> DataFrame:
     """``docs`` with ``into``: the items of which a document holds at least ``share`` of the distinct shingles.
 
-    Case and punctuation don't count. Items come to the driver one by one and are
-    broadcast in blocks of about ``block_shingles`` shingles, so that no broadcast
-    grows with the benchmark; all blocks are searched in one pass over ``docs``.
+    Case and punctuation don't count. Items are indexed and broadcast in blocks of
+    about ``block_shingles`` shingles. A benchmark of one block takes one pass over
+    ``docs``. A larger one takes a pass for each block, whose hits are stored before
+    the next block is formed, so memory doesn't grow with the benchmark.
     Null texts, and items or documents of fewer than ``shingle_words`` words,
     have no shingles and no hits. Items without an id are left out; of items that
     repeat an id, each different text is searched by itself. A column named as
     ``into`` is replaced.
     """
-    blocks = [ItemIndex(shingle_words, share)]
     rows = items.select(F.col(quoted(item_id)).cast("bigint"), F.col(quoted(item_text))).dropna().dropDuplicates()
-    for key, value in rows.toLocalIterator():
-        if blocks[-1].size >= block_shingles:
-            blocks.append(ItemIndex(shingle_words, share))
-        blocks[-1].add(key, value)
-    found = []
-    for block in blocks:
-        search = _Search(docs.sparkSession.sparkContext.broadcast(block))
-        found.append(struct_function(EachText(search), {"hits": HITS}, {HITS: _HITS_ARROW})(F.col(quoted(text)))["hits"])
-    return add_fields(docs, F.struct(F.array_sort(F.concat(*found)).alias(into)), [into])
+    blocks = _blocks(rows, shingle_words, share, block_shingles)
+    content = F.col(quoted(text))
+
+    def search(shared) -> Column:
+        found = struct_function(EachText(_Search(shared)), {"hits": HITS}, {HITS: _HITS_ARROW})(content)["hits"]
+        return F.array_sort(found)
+
+    first, second = next(blocks), next(blocks, None)
+    context = docs.sparkSession.sparkContext
+    if second is None:
+        return add_fields(docs, F.struct(search(context.broadcast(first)).alias(into)), [into])
+
+    key, hits = unused_name(docs, "text_digest"), unused_name(docs, "found_hits")
+    digest = F.sha2(content, 256).alias(key)
+    parts = []
+    for block in chain([first, second], blocks):
+        shared = context.broadcast(block)
+        parts.append(materialize(docs.select(digest, search(shared).alias(hits)).where(F.size(hits) > 0).dropDuplicates([key])))
+        shared.destroy()
+    by_text = reduce(DataFrame.unionByName, parts).groupBy(key).agg(F.array_sort(F.flatten(F.collect_list(hits))).alias(hits))
+    both = docs.select("*", digest).join(by_text, key, "left")
+    return add_fields(both, F.struct(F.coalesce(hits, F.array().cast(HITS)).alias(into)), [into]).drop(key, hits)
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:

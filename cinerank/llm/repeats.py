@@ -220,7 +220,7 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     extend = partial(_extend, window=window)
     found = packed.groupBy("bucket").applyInArrow(lambda table: extend(table), "doc bigint, range bigint")
     own, ranges = unused_name(docs, "row_key"), unused_name(docs, "repeated_ranges")
-    by_doc = found.groupBy(F.col("doc").alias(own)).agg(F.collect_list("range").alias(ranges))
+    by_doc = found.groupBy(F.col("doc").alias(own)).agg(F.collect_set("range").alias(ranges))
     both = docs.withColumn(own, key).join(by_doc, own, "left")
     fields = {text: "string", "n_words": "bigint", "n_removed": "bigint"}
     kept = add_fields(both, struct_function(_kept, fields)(F.col(quoted(text)), F.col(ranges)), fields)

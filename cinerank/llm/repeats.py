@@ -9,6 +9,11 @@ elsewhere are removed.
 The windows around one seed travel as one packed record. Copies that meet within
 a block of documents are settled there and send one record for all of them, so
 a passage found in a third of all documents doesn't gather them in one task.
+
+A phrase shorter than a window can stand in very many documents, each time with
+other words around it, and be the seed of all those windows. A first pass counts
+the windows of each bucket of seeds. Windows of crowded buckets are dealt out one
+by one, by their own hash: equal ones still meet, different ones no longer do.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.texts import add_fields, quoted, struct_function, unused_name
+from cinerank.session import materialize
 
 SEED_WORDS = 8
 _BLOCK_WORDS = 1 << 19
@@ -75,65 +81,80 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _pack(words: np.ndarray, lengths: np.ndarray, docs: np.ndarray, window: int, buckets: int) -> Iterator[tuple]:
-    """(bucket, records, window hashes, settled ranges) of a block of documents."""
-    if len(words) < window:
-        return
-    runs = _Runs(words)
-    seed_words = min(SEED_WORDS, window)
-    first_word = np.cumsum(lengths) - lengths
-    of = np.repeat(np.arange(len(lengths)), lengths)
-    at = np.flatnonzero(of[: len(words) - window + 1] == of[window - 1 :])  # windows within one document
-    if not len(at):
-        return
-    seeds = _lowest(runs.each(seed_words), window - seed_words + 1)[at]
-    hashes = runs.each(window)[at]
-    opens = np.concatenate([[True], (seeds[1:] != seeds[:-1]) | (of[at[1:]] != of[at[:-1]])])
+class _Windows:
+    """All windows within one document of a block, with the seed and the bucket of each."""
+
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, window: int, buckets: int):
+        self.runs = _Runs(words)
+        seed_words = min(SEED_WORDS, window)
+        self.of = np.repeat(np.arange(len(lengths)), lengths)
+        self.at = np.flatnonzero(self.of[: len(words) - window + 1] == self.of[window - 1 :])
+        self.seeds = _lowest(self.runs.each(seed_words), window - seed_words + 1)[self.at]
+        self.buckets = _deal(self.seeds, buckets)
+
+
+def _deal(values: np.ndarray, buckets: int) -> np.ndarray:
+    return ((values & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _joined_ranges(docs: np.ndarray, start: np.ndarray, end: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """One range for each run of overlapping ones of a row; they come ordered by row and start."""
+    if not len(row):
+        return np.zeros(0, _RANGE)
+    opens = np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] > end[:-1])])
+    first = np.flatnonzero(opens)
+    found = np.zeros(len(first), _RANGE)
+    found["doc"] = docs[first]
+    found["range"] = _ranges(start[first], end[np.append(first[1:], len(row)) - 1])
+    return found
+
+
+def _pack(
+    words: np.ndarray, lengths: np.ndarray, docs: np.ndarray, window: int, buckets: int, crowded: np.ndarray | None = None
+) -> Iterator[tuple]:
+    """(bucket, records, window hashes, settled ranges) of a block of documents of at least ``window`` words each.
+
+    Settled ranges need no further comparison, so those of a block travel together to any bucket.
+    """
+    block = _Windows(words, lengths, window, buckets)
+    at, of, seeds, bucket = block.at, block.of, block.seeds, block.buckets
+    hashes = block.runs.each(window)[at]
+    alone = np.isin(bucket, crowded) if crowded is not None and len(crowded) else np.zeros(len(at), bool)
+    bucket = np.where(alone, _deal(hashes * _MIX >> np.uint64(32), buckets), bucket)
+    opens = np.concatenate([[True], (seeds[1:] != seeds[:-1]) | (of[at[1:]] != of[at[:-1]])]) | alone
     place = np.arange(len(at))
     opens |= (place - np.maximum.accumulate(np.where(opens, place, 0))) % _LONGEST == 0
     first = np.flatnonzero(opens)
     sizes = np.diff(np.append(first, len(at)))
-    start, seeds = at[first], seeds[first]
-    whole = runs.between(start, start + sizes + (window - 1)) * _MIX ^ seeds ^ sizes.astype(np.uint64)
+    start, seeds, bucket = at[first], seeds[first], bucket[first]
+    whole = block.runs.between(start, start + sizes + (window - 1)) * _MIX ^ seeds ^ sizes.astype(np.uint64)
     _, one, group, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
 
     records = np.zeros(len(first), _RECORD)
+    first_word = np.cumsum(lengths) - lengths
     records["seed"], records["doc"], records["start"] = seeds, docs[of[start]], start - first_word[of[start]]
     records["windows"], records["settled"] = sizes, copies[group] > 1
-    bucket = (seeds & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
     sent = one[np.argsort(bucket[one], kind="stable")]
     ends = np.cumsum(sizes[sent])
     inner = np.repeat(first[sent] - (ends - sizes[sent]), sizes[sent]) + np.arange(ends[-1])
     packed = np.ascontiguousarray(hashes[inner].view(np.uint8).reshape(-1, 8)[:, 3:])  # the upper five bytes
-    settled = np.flatnonzero(records["settled"])
-    settled = settled[np.argsort(bucket[settled], kind="stable")]
-    known = np.zeros(len(settled), _RANGE)
-    known["doc"] = records["doc"][settled]
-    known["range"] = _ranges(records["start"][settled], records["start"][settled] + sizes[settled] + (window - 1))
 
     values = np.unique(bucket[one])
-    cuts, known_cuts = (np.append(np.searchsorted(bucket[x], values), len(x)) for x in (sent, settled))
+    cuts = np.append(np.searchsorted(bucket[sent], values), len(sent))
     ends = np.concatenate([[0], ends])
-    for i, value in enumerate(values):
-        low, high = cuts[i], cuts[i + 1]
-        yield (
-            int(value),
-            records[sent[low:high]].tobytes(),
-            packed[ends[low] : ends[high]].tobytes(),
-            known[known_cuts[i] : known_cuts[i + 1]].tobytes(),
-        )
+    for value, low, high in zip(values, cuts, cuts[1:], strict=False):
+        yield int(value), records[sent[low:high]].tobytes(), packed[ends[low] : ends[high]].tobytes(), b""
+    settled = np.flatnonzero(records["settled"])
+    if len(settled):
+        own = records[settled]
+        begin = own["start"].astype(np.int64)
+        known = _joined_ranges(own["doc"], begin, begin + sizes[settled] + (window - 1), of[start[settled]])
+        yield int(docs[0]) % buckets, b"", b"", known.tobytes()
 
 
-def _seed_batches(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of documents as (hash of each word, number of words, document); shorter ones than a window are left out."""
     known = _WordHashes()
-
-    def flush():
-        rows = list(_pack(np.concatenate(hashes), np.array(lengths), np.array(docs), window, buckets))
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-        names = ["bucket", "records", "hashes", "settled"]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
-
     hashes, lengths, docs, size = [], [], [], 0
     for batch in batches:
         for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -145,10 +166,26 @@ def _seed_batches(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
             docs.append(doc)
             size += len(words)
             if size >= _BLOCK_WORDS:
-                yield flush()
+                yield np.concatenate(hashes), np.array(lengths), np.array(docs)
                 hashes, lengths, docs, size = [], [], [], 0
     if size:
-        yield flush()
+        yield np.concatenate(hashes), np.array(lengths), np.array(docs)
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(buckets, np.int64)
+    for words, lengths, _ in _blocks(batches, window):
+        total += np.bincount(_Windows(words, lengths, window, buckets).buckets, minlength=buckets)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "windows"])
+
+
+def _seed_batches(batches: Iterator[pa.RecordBatch], window: int, buckets: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    for block in _blocks(batches, window):
+        columns = zip(*_pack(*block, window, buckets, crowded), strict=True)
+        arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(arrays, names=["bucket", "records", "hashes", "settled"])
 
 
 def _extend(table: pa.Table, window: int) -> pa.Table:
@@ -158,6 +195,8 @@ def _extend(table: pa.Table, window: int) -> pa.Table:
         return b"".join(table[name].to_pylist())
 
     records, known = np.frombuffer(joined("records"), _RECORD), np.frombuffer(joined("settled"), _RANGE)
+    if not len(records):
+        return pa.table({"doc": known["doc"], "range": known["range"]})
     of = np.repeat(np.arange(len(records)), records["windows"])
     value = np.zeros((len(of), 8), np.uint8)
     value[:, 3:] = np.frombuffer(joined("hashes"), np.uint8).reshape(-1, 5)
@@ -198,7 +237,19 @@ def _kept(texts: list, ranges: list) -> Iterator[tuple]:
         yield b" ".join(parts).decode(), len(words), removed
 
 
-def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
+def _crowded_buckets(seeds: DataFrame, window: int, buckets: int, times: float) -> np.ndarray:
+    """The buckets that hold more than ``times`` an even share of all windows; there are fewer than ``buckets / times``."""
+    run = partial(_count_batches, window=window, buckets=buckets)
+    sizes = seeds.mapInArrow(run, "bucket bigint, windows bigint").groupBy("bucket").agg(F.sum("windows").alias("windows"))
+    sizes = materialize(sizes)
+    total = sizes.agg(F.sum("windows")).first()[0] or 0
+    found = sizes.where(F.col("windows") > times * total / buckets).select("bucket").toArrow()
+    return found["bucket"].to_numpy()
+
+
+def remove_repeats(
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = 35, crowded: float = 4.0
+) -> DataFrame:
     """``docs`` without the words of passages that occur elsewhere, with ``n_words`` and ``n_removed``.
 
     Each word goes that lies under ``window`` successive words of its document
@@ -210,13 +261,15 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
     Windows are compared by 64 bits of seed and 40 bits of hash. The number of
     buckets follows ``spark.sql.shuffle.partitions``, which should follow the input.
+    A bucket with more than ``crowded`` times an even share of the windows is
+    spread over all buckets; the result is the same for any value.
     """
     key = F.xxhash64(quoted(doc_id), quoted(text))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     seeds = docs.where(F.col(quoted(text)).isNotNull()).select(key.alias("doc"), F.col(quoted(text)).alias("text"))
-    packed = seeds.mapInArrow(
-        partial(_seed_batches, window=window, buckets=buckets), "bucket bigint, records binary, hashes binary, settled binary"
-    )
+    full = _crowded_buckets(seeds, window, buckets, crowded)
+    run = partial(_seed_batches, window=window, buckets=buckets, crowded=full)
+    packed = seeds.mapInArrow(run, "bucket bigint, records binary, hashes binary, settled binary")
     extend = partial(_extend, window=window)
     found = packed.groupBy("bucket").applyInArrow(lambda table: extend(table), "doc bigint, range bigint")
     own, ranges = unused_name(docs, "row_key"), unused_name(docs, "repeated_ranges")

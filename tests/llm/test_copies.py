@@ -25,7 +25,8 @@ def without_repeats(texts, window):
     return result
 
 
-def test_repeated_passages_equal_a_count_of_all_windows(spark):
+@pytest.mark.parametrize("crowded", [0.0, 4.0])
+def test_repeated_passages_equal_a_count_of_all_windows(spark, crowded):
     pick = random.Random(5)
     shared = [prose(100 + i, n) for i, n in enumerate((34, 35, 36, 60, 200))]
     texts = [None, "", "same " * 34, "same " * 36, "tick tock " * 400, prose(1, 35), prose(1, 35)]
@@ -35,7 +36,7 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark):
     near = texts[-1].split()
     near[len(near) // 2] = "changed"
     texts += [" ".join(near), texts[-1]]
-    found = repeats.remove_repeats(documents(spark, texts).repartition(5)).orderBy("doc_id").collect()
+    found = repeats.remove_repeats(documents(spark, texts).repartition(5), crowded=crowded).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_removed, r.text) for r in found] == without_repeats(texts, 35)
 
 
@@ -58,6 +59,26 @@ def test_repeats_within_one_block_and_across_blocks_agree():
     assert ranges([0, 40]) == ranges(list(range(41))) == ranges([0, 3, 20, 40])
 
 
+def test_windows_around_a_common_phrase_are_spread_over_buckets():
+    phrase = prose(0, 30)
+    texts = [f"{prose(2 * i + 1, 40)} {phrase} {prose(2 * i + 2, 40)}" for i in range(400)]
+    buckets, window = 64, 35
+    hashes = np.array([xxhash.xxh64_intdigest(w) for t in texts for w in t.split()], np.uint64)
+    lengths = np.full(len(texts), 110)
+    sizes = np.bincount(repeats._Windows(hashes, lengths, window, buckets).buckets, minlength=buckets)
+    crowded = np.flatnonzero(sizes > 4 * sizes.mean())
+    assert len(crowded)
+
+    def largest(full):
+        sent = np.zeros(buckets)
+        for bucket, records, *_ in repeats._pack(hashes, lengths, np.arange(len(texts)), window, buckets, full):
+            sent[bucket] += np.frombuffer(records, repeats._RECORD)["windows"].sum()
+        return sent.max() / sent.mean()
+
+    assert largest(None) > 5
+    assert largest(crowded) < 5
+
+
 def test_fingerprint_equals_a_vote_of_all_shingles():
     for text in ("", " \n", "One", "one Two three", prose(1, 4), prose(2, 301), "É é ß 数据 x y"):
         words = "".join(c.lower() if c.isascii() else c for c in text).split()

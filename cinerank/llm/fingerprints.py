@@ -183,7 +183,7 @@ def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", **options)
     key = unused_name(docs, "dropped_id")
     dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
     left = docs.join(dropped, F.col(quoted(doc_id)) == F.col(key), "left_anti")
-    place = unused_name(docs, "place_in_id")
-    same_id = Window.partitionBy(quoted(doc_id)).orderBy(F.xxhash64(*map(quoted, docs.columns)))
-    kept = left.withColumn(place, F.row_number().over(same_id))
-    return kept.where((F.col(place) == 1) | F.col(quoted(doc_id)).isNull()).drop(place)
+    place, alone = unused_name(docs, "place_in_id"), unused_name(docs, "row_without_id")
+    left = left.withColumn(alone, F.when(F.col(quoted(doc_id)).isNull(), F.monotonically_increasing_id()))
+    same_id = Window.partitionBy(quoted(doc_id), alone).orderBy(F.xxhash64(*map(quoted, docs.columns)))
+    return left.withColumn(place, F.row_number().over(same_id)).where(F.col(place) == 1).drop(place, alone)

@@ -39,12 +39,16 @@ def _anchors() -> ahocorasick.Automaton:
     for digit in "0123456789":
         machine.add_word(digit, "digit")
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            machine.add_word(form, "cue")
+        machine.add_word(cue, "cue")
     machine.make_automaton()
     return machine
 
 
+def _lower(text: str) -> str:
+    """``text`` with A to Z in lower case; every character keeps its place."""
+    return text.encode("utf-8", "replace").lower().decode()
+
+
 def _digits(value: str) -> str:
     return "".join(c for c in value if "0" <= c <= "9")
 
@@ -69,11 +73,18 @@ def _account(value: str) -> bool:
     return plain.isdigit() and 6 <= len(plain) <= 20
 
 
+def _account_end(value: str) -> int:
+    """Length of the longest valid account number at the start of ``value`` that ends where a word ends; 0 if none."""
+    while value and not _account(value):
+        value = value[: max(value.rfind(" "), value.rfind("-"), 0)]
+    return len(value)
+
+
 def personal_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every find, by kind, then start; positions count code points."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     free = dict.fromkeys(KINDS, 0)  # where the next match of a kind may start
-    for last, anchor in _anchors().iter(text):
+    for last, anchor in _anchors().iter(_lower(text)):
         if anchor == "digit":
             if last >= free["ip"]:
                 if match := _IP.match(text, last):
@@ -101,9 +112,9 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
                 if 9 <= len(_digits(match[0])) <= 15:
                     found["phone"].append(match.span())
         elif anchor == "cue":
-            if last >= free["account"] and (match := _ACCOUNT.match(text, last + 1)) and _account(match[1]):
-                free["account"] = match.end()
-                found["account"].append(match.span(1))
+            if last >= free["account"] and (match := _ACCOUNT.match(text, last + 1)) and (length := _account_end(match[1])):
+                free["account"] = match.start(1) + length
+                found["account"].append((match.start(1), free["account"]))
         elif last >= free["login"] and (match := _LOGIN.match(text, last + 1)):
             free["login"] = match.end()
             found["login"].append(match.span())

@@ -137,7 +137,7 @@ def _pack(
     sent = one[np.argsort(bucket[one], kind="stable")]
     ends = np.cumsum(sizes[sent])
     inner = np.repeat(first[sent] - (ends - sizes[sent]), sizes[sent]) + np.arange(ends[-1])
-    packed = np.ascontiguousarray(hashes[inner].view(np.uint8).reshape(-1, 8)[:, 3:])  # the upper five bytes
+    packed = hashes[inner]
 
     values = np.unique(bucket[one])
     cuts = np.append(np.searchsorted(bucket[sent], values), len(sent))
@@ -198,9 +198,7 @@ def _extend(table: pa.Table, window: int) -> pa.Table:
     if not len(records):
         return pa.table({"doc": known["doc"], "range": known["range"]})
     of = np.repeat(np.arange(len(records)), records["windows"])
-    value = np.zeros((len(of), 8), np.uint8)
-    value[:, 3:] = np.frombuffer(joined("hashes"), np.uint8).reshape(-1, 5)
-    value = value.view("<u8").ravel() ^ (records["seed"][of] * _MIX)
+    value = np.frombuffer(joined("hashes"), "<u8") ^ (records["seed"][of] * _MIX)
     order = np.argsort(value)
     ordered, settled = value[order], records["settled"][of].astype(bool)
     groups = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -259,7 +257,7 @@ def remove_repeats(
     joined by one space. A null text becomes an empty one. Repeated rows count as
     copies of each other. Columns named ``n_words`` or ``n_removed`` are replaced.
 
-    Windows are compared by 64 bits of seed and 40 bits of hash. The number of
+    Windows are compared by 64 bits of hash. The number of
     buckets follows ``spark.sql.shuffle.partitions``, which should follow the input.
     A bucket with more than ``crowded`` times an even share of the windows is
     spread over all buckets; the result is the same for any value.

@@ -59,6 +59,22 @@ def test_repeats_within_one_block_and_across_blocks_agree():
     assert ranges([0, 40]) == ranges(list(range(41))) == ranges([0, 3, 20, 40])
 
 
+def test_windows_whose_hashes_differ_only_in_low_bits_are_no_repeats():
+    words = np.random.default_rng(0).integers(0, 2**63, 35).astype(np.uint64)
+    near = words.copy()
+    near[0] += np.uint64(1)
+
+    def ranges(*documents):
+        hashes, lengths = np.concatenate(documents), np.full(len(documents), 35)
+        assert len(set(repeats._Windows(hashes, lengths, 35, 1).seeds.tolist())) == 1
+        rows = repeats._pack(hashes, lengths, np.arange(len(documents)), 35, 1)
+        table = pa.table(dict(zip(("bucket", "records", "hashes", "settled"), map(list, zip(*rows, strict=True)), strict=True)))
+        return repeats._extend(table, 35).num_rows
+
+    assert ranges(words, near) == 0
+    assert ranges(words, words) == 2
+
+
 def test_windows_around_a_common_phrase_are_spread_over_buckets():
     phrase = prose(0, 30)
     texts = [f"{prose(2 * i + 1, 40)} {phrase} {prose(2 * i + 2, 40)}" for i in range(400)]

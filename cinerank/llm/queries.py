@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import (
+    byte_network,
     contamination,
     credentials,
     fingerprints,
@@ -14,9 +15,11 @@ from cinerank.llm import (
     licenses,
     mixing,
     personal_data,
+    phrases,
     quality,
     repeats,
     url_templates,
+    vector_codes,
 )
 from cinerank.llm.texts import long_size, span_text, spans_of
 from cinerank.session import materialize
@@ -159,3 +162,27 @@ def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
     pages = read(spark, tables, "pages").select("page_id", "url")
     judged = url_templates.filter_urls(pages, block=BLOCKED_URLS, allow=ALLOWED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "block_share")
+
+
+def compress_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """A short code for each vector, with its error and that of all vectors of its label."""
+    coded, books = vector_codes.compress_vectors(read(spark, tables, "embeddings").select("vec_id", "label", "embedding"))
+    coded = materialize(coded)
+    by_label = coded.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    both = coded.join(by_label, F.col("label").eqNullSafe(F.col("own_label")))
+    code = F.lower(F.hex("code")).alias("code")
+    return both.select("vec_id", code, "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def score_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is a good one, from a network that never saw the labels of a third of them."""
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    network = byte_network.train_network(docs.where(~held_out), read(spark, tables, "labels").where(~held_out))
+    scored = byte_network.score_documents(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_phrases(read(spark, tables, "documents").select("text", "lang"))

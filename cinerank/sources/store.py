@@ -47,6 +47,19 @@ def files_state(spark: SparkSession, *paths: str) -> str:
     return f"{count}-{int(total or 0) & (2**64 - 1):016x}"
 
 
+def latest_number(spark: SparkSession, folder: str, prefix: str) -> int | None:
+    """The largest number among the folders ``<prefix><number>`` below ``folder``."""
+    fs, hpath = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max((int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)), default=None)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a job has finished writing ``path``."""
+    fs, done = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(done)
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     versions = _versions(spark, f"{root}/{name}")
     return f"{root}/{name}/{versions[-1]}" if versions else None

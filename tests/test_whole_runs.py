@@ -59,7 +59,7 @@ def test_refresh_in_portions_equals_one_run(spark, sf0001, workdir):
     import pyarrow.parquet as pq
 
     for name in ("movie_ratings", "user_profiles", "movie_catalog"):
-        shutil.copy(f"{sf0001}/{name}.parquet", f"{workdir}/{name}.parquet")
+        shutil.copyfile(f"{sf0001}/{name}.parquet", f"{workdir}/{name}.parquet")
     requests = pq.read_table(f"{sf0001}/api_requests.parquet")
     for size in (requests.num_rows // 2, requests.num_rows):
         pq.write_table(requests.slice(0, size), f"{workdir}/api_requests.parquet")

@@ -25,7 +25,7 @@ def block_count(n_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
 
 
 def blockify(vectors: DataFrame, n_blocks: int) -> DataFrame:
-    """(block, ids array<bigint>, feats array<array<double>>) from (id, features).
+    """(block, rows array<struct<id, features>>) from (id, features).
 
     Rows are spread over blocks by a hash of the id, so blocks hold about
     n / n_blocks rows each.
@@ -33,7 +33,7 @@ def blockify(vectors: DataFrame, n_blocks: int) -> DataFrame:
     keyed = vectors.select(
         F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias("block"),
         "id",
-        F.col("features").cast("array<double>").alias("features"),
+        "features",
     )
     return keyed.groupBy("block").agg(
         F.collect_list(F.struct("id", "features")).alias("rows")
@@ -229,8 +229,8 @@ def band_keys(vectors: DataFrame, bits: int, bands: int, seed: int) -> DataFrame
                 names=["id", "features", "band", "key"],
             )
 
-    src = vectors.select("id", F.col("features").cast("array<double>").alias("features"))
-    return src.mapInArrow(run, "id bigint, features array<double>, band int, key bigint")
+    src = vectors.select("id", "features")
+    return src.mapInArrow(run, f"id bigint, features {src.schema['features'].dataType.simpleString()}, band int, key bigint")
 
 
 def bucket_similar_pairs(keyed: DataFrame, threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

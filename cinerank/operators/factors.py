@@ -40,27 +40,30 @@ def rating_rmse(ratings: DataFrame, user_factors: DataFrame, movie_factors: Data
     )
 
 
-def rank_top(candidates: DataFrame, key: str, item: str, score: str, k: int | None) -> DataFrame:
-    """Rank rows per key by score rounded to 6 places descending, then item ascending."""
-    order = Window.partitionBy(key).orderBy(F.desc(F.round(score, 6)), F.asc(item))
+def rank_top(candidates: DataFrame, key: str, item: str, score: str, k: int | None, places: int | None = 6) -> DataFrame:
+    """Rank rows per key by score rounded to ``places`` (None: unrounded) descending, then item ascending."""
+    value = F.col(score) if places is None else F.round(score, places)
+    order = Window.partitionBy(key).orderBy(F.desc(value), F.asc(item))
     ranked = candidates.withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= k) if k is not None else ranked
 
 
 def user_recommendations(
     ratings: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, catalog: DataFrame, k: int = 10,
+    places: int | None = 6,
 ) -> DataFrame:
     """(uid, rank, mid, score): each active user's k best catalogue movies with score > 0.
 
     Already-rated movies stay eligible. Scoring is the blocked product of
     user and movie vectors, which keeps about k candidates per user and block.
+    Scores that agree in ``places`` decimals (None: in all) are ties.
     """
     users = usable(user_factors, "uid").join(ratings.select("uid").distinct(), "uid", "left_semi")
     movies = usable(movie_factors, "mid").join(unique_catalog(catalog).select("mid"), "mid", "left_semi")
     cands = blocks.top_k_products(
         users.withColumnRenamed("uid", "id"), movies.withColumnRenamed("mid", "id"), k, positive_only=True
     ).filter(F.col("score") > 0)
-    return rank_top(cands, "uid", "mid", "score", k).select("uid", "rank", "mid", "score")
+    return rank_top(cands, "uid", "mid", "score", k, places).select("uid", "rank", "mid", "score")
 
 
 def publish_lists(ranked: DataFrame, key: str, item: str, score: str) -> DataFrame:

@@ -6,7 +6,7 @@ one request at a time, so lookups become joins and the work is distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators.numbering import number_rows
@@ -33,6 +33,9 @@ MY_TAGS = "/rest/movies/mytag/{mid}"
 # Ranks joined at once: a request meets a list in blocks of this many ranks.
 RANK_BLOCK = 1024
 
+# Up to this many rows of a global list are selected without sorting the rest.
+FEW_ROWS = 10_000
+
 
 def route_requests(requests: DataFrame, route: str) -> DataFrame:
     """Requests of one route; rows repeated under one request_id count once."""
@@ -57,12 +60,18 @@ def first_n_of_global_list(
 ) -> DataFrame:
     """Answer requests (request_id, num) with the first ``num`` rows of one global order.
 
-    The whole list is ranked in parallel. A request is then joined to the blocks
-    of ranks it asks for, so that neither a long list nor a request for all of it
-    lands in one task. ``order`` must break every tie so the ranks are
-    deterministic.
+    Where no request asks for more than ``FEW_ROWS``, every task selects that many of
+    its own rows and only these are ranked. Otherwise the whole list is ranked in
+    parallel. A request is then joined to the blocks of ranks it asks for, so that
+    neither a long list nor a request for all of it lands in one task. ``order``
+    must break every tie so the ranks are deterministic.
     """
-    ranked = number_rows(candidates, order, "place")
+    most = requests.agg(F.max("num")).first()[0] or 0
+    if most <= FEW_ROWS:
+        first = candidates.orderBy(*order).limit(max(most, 0))
+        ranked = first.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1)
+    else:
+        ranked = number_rows(candidates, order, "place")
     ranked = ranked.withColumn("block", F.floor(F.col("place") / RANK_BLOCK))
     length = ranked.agg(F.count(F.lit(1)).alias("length"))
     wanted = requests.select("request_id", "num").filter(F.col("num") >= 1).join(F.broadcast(length))

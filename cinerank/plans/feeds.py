@@ -10,7 +10,7 @@ from cinerank.operators import requests as rq
 from cinerank.operators.genres import GENRE_LABELS
 from cinerank.plans.models import PUBLISH_MOVIE_RECS_SQL, USER_RECOMMENDATIONS_SQL, publish_movie_recs
 from cinerank.plans.realtime import REALTIME_RECOMMENDATIONS_SQL, batch_stream_lists
-from cinerank.plans.search import stored_index
+from cinerank.plans.search import stored_search
 from cinerank.plans.statistics import STATISTICS_REFRESH_SQL, statistics_refresh
 from cinerank.session import dataset_store
 from cinerank.sources.store import write_version
@@ -20,7 +20,7 @@ from cinerank.sources.tables import Tables
 def hybrid_similar_movies(spark: SparkSession, root: str) -> DataFrame:
     """Similar-movie requests answered by blending factor and text similarity."""
     t = Tables(spark, root)
-    return feeds.hybrid_similar_movies(t.requests, t.movie_factors, stored_index(spark, root))
+    return feeds.hybrid_similar_movies(t.requests, t.movie_factors, stored_search(spark, root))
 
 
 def offline_feed(spark: SparkSession, root: str) -> DataFrame:

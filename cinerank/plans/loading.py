@@ -53,7 +53,8 @@ _KINDS = [
 
 def delivered_movies(movies: DataFrame) -> DataFrame:
     """One row per movie id: the last delivered line wins as a whole, empty fields included."""
-    last = F.max_by(F.struct(*rf.MOVIE_FIELDS), F.struct("file", "line_no"))
+    place = [c for c in ("file", "line_no", "line_id") if c in movies.columns]
+    last = F.max_by(F.struct(*rf.MOVIE_FIELDS), F.struct(*place))
     return movies.groupBy("mid").agg(last.alias("m")).select("mid", "m.*")
 
 
@@ -70,7 +71,7 @@ def store_corpus(movies: DataFrame, tags: DataFrame, out_root: str) -> DataFrame
 def bulk_load_corpus(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The search corpus of the delivered files alone: one document per movie, with its delivered tags."""
     lines = Tables(spark, root).source_lines
-    movies = rf.accepted(rf.parse_movie_lines(rf.lines_of(lines, "movies-")), rf.MOVIE_COLUMNS)
+    movies = rf.accepted(rf.parse_movie_lines(rf.lines_of(lines, "movies-")), ["line_id", *rf.MOVIE_COLUMNS])
     tags = rf.accepted(rf.parse_tag_lines(rf.lines_of(lines, "tags-")), rf.TAG_COLUMNS)
     return store_corpus(delivered_movies(movies), tags, out_root or dataset_store(spark, root))
 
@@ -87,7 +88,7 @@ def bulk_load(spark: SparkSession, root: str, out_root: str | None = None) -> Da
     out_root = out_root or dataset_store(spark, root)
     parsed = {prefix: materialize(parser(rf.lines_of(lines, prefix))) for prefix, parser in _KINDS}
 
-    movies = rf.accepted(parsed["movies-"], rf.MOVIE_COLUMNS)
+    movies = rf.accepted(parsed["movies-"], ["line_id", *rf.MOVIE_COLUMNS])
     ratings = rf.accepted(parsed["ratings-"], rf.RATING_COLUMNS)
     tags = rf.accepted(parsed["tags-"], rf.TAG_COLUMNS)
     movies_path = write_version(movies, out_root, "movies", cluster_by=["mid"], sort_by=["mid"])

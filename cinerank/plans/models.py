@@ -49,10 +49,16 @@ def rating_rmse(spark: SparkSession, root: str) -> DataFrame:
     return factors.rating_rmse(t.ratings, t.user_factors, t.movie_factors)
 
 
-def user_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Top ten catalogue movies per active user from the stored factors."""
+def user_recommendations(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Top ten catalogue movies per active user from the stored factors.
+
+    The lists are also published as ``user_lists``, one row for each user.
+    """
     t = Tables(spark, root)
-    return factors.user_recommendations(t.ratings, t.user_factors, t.movie_factors, t.catalog)
+    ranked = materialize(factors.user_recommendations(t.ratings, t.user_factors, t.movie_factors, t.catalog))
+    lists = factors.publish_lists(ranked, "uid", "mid", "score")
+    write_version(lists, out_root or dataset_store(spark, root), "user_lists", cluster_by=["uid"], sort_by=["uid"])
+    return ranked
 
 
 def item_similarity(spark: SparkSession, root: str) -> DataFrame:
@@ -77,17 +83,14 @@ def tune_als(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Training error of every grid setting, with the best one marked.
 
     The ratings are indexed and cached once; each of the 15 fits is itself a
-    distributed job over the cached rows. Fits are made on scores centered at
-    the global mean, so even the strongest regularization in the grid does no
-    worse than predicting the mean. The best setting is that for centered scores;
-    ``train_als`` fits plain ones.
+    distributed job over the cached rows, on the scores as stored. The strongest
+    regularization pulls predictions towards 0.
     """
     users, movies, rows = als.prepare(Tables(spark, root).ratings)
     results = []
     for rank in TUNE_RANKS:
         for reg in TUNE_REGS:
-            model, mean = als.fit_centered(rows, rank=rank, reg=reg, seed=seed)
-            results.append((rank, reg, als.training_rmse(model, rows, offset=mean)))
+            results.append((rank, reg, als.training_rmse(als.fit(rows, rank, reg=reg, seed=seed), rows)))
     rows.unpersist()
     best = min(results, key=lambda r: (r[2], r[0], r[1]))
     return spark.createDataFrame(
@@ -112,7 +115,7 @@ def store_recommendations(ratings: DataFrame, catalog: DataFrame, out_root: str,
     mf_path = write_version(mf, out_root, "movie_factors")
     rows.unpersist()
     uf, mf = spark.read.parquet(uf_path), spark.read.parquet(mf_path)
-    recs = factors.user_recommendations(ratings, uf, mf, catalog)
+    recs = factors.user_recommendations(ratings, uf, mf, catalog, places=None)
     user_lists = factors.publish_lists(recs, "uid", "mid", "score")
     path = write_version(user_lists, out_root, "user_recs", cluster_by=["uid"], sort_by=["uid"])
     movie_lists = factors.publish_lists(factors.item_similarity(mf), "mid", "rid", "r")

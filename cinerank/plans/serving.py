@@ -9,7 +9,7 @@ from cinerank.operators import catalog, feeds, search, users
 from cinerank.operators import requests as rq
 from cinerank.plans.loading import _new_events
 from cinerank.plans.realtime import batch_stream_lists
-from cinerank.plans.search import stored_index
+from cinerank.plans.search import stored_search
 from cinerank.sources.tables import Tables
 
 # Every answer row: the request, its route, a position in the answer, the movie
@@ -40,7 +40,7 @@ def serve_request_log(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     req, prof, ratings, cat, tags = t.requests, t.profiles, t.ratings, t.catalog, t.tags
-    index = stored_index(spark, root)
+    index = stored_search(spark, root)
     parts = [
         _shape(feeds.offline_feed(req, prof, ratings, t.user_factors, t.movie_factors, cat), rq.OFFLINE,
                value="avg_score", text="source"),

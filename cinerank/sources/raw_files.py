@@ -38,6 +38,11 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return out
 
 
+def _origin(lines: DataFrame) -> list[str]:
+    """The columns that say where a line comes from; ``line_id`` where there is one."""
+    return [c for c in ("line_id", "file", "line_no", "line") if c in lines.columns]
+
+
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Caret-separated catalogue lines: a leading byte-order mark and trailing
     carriage returns are removed; at least 10 fields; extra fields ignored."""
@@ -45,7 +50,7 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     fields = split_fields(text, "^")
     mid = parse_long(trim_ws(F.get(fields, 0)))
     parsed = lines.select(
-        "file", "line_no", "line", fields.alias("_f"), mid.alias("mid"),
+        *_origin(lines), fields.alias("_f"), mid.alias("mid"),
     )
     blank = trim_ws(F.col("line")) != ""
     parsed = parsed.withColumn(
@@ -53,7 +58,7 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
         _reason((blank, "blank"), (F.size("_f") >= 10, "field_count"), (F.col("mid").isNotNull(), "bad_id")),
     )
     return parsed.select(
-        "file", "line_no", "line", "reason", "mid",
+        *_origin(lines), "reason", "mid",
         *[trim_ws(F.get(F.col("_f"), i + 1)).alias(name) for i, name in enumerate(MOVIE_FIELDS)],
     )
 
@@ -62,9 +67,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Comma-separated ``uid,mid,score,timestamp`` lines; exactly 4 fields."""
     fields = split_fields(_strip_line_end(F.col("line")), ",")
     parsed = lines.select(
-        "file", "line_no", "line", fields.alias("_f"),
+        *_origin(lines), fields.alias("_f"),
     ).select(
-        "file", "line_no", "line", F.size("_f").alias("_n"),
+        *_origin(lines), F.size("_f").alias("_n"),
         parse_long(trim_ws(F.get(F.col("_f"), 0))).alias("uid"),
         parse_long(trim_ws(F.get(F.col("_f"), 1))).alias("mid"),
         parse_double(trim_ws(F.get(F.col("_f"), 2))).alias("score"),
@@ -81,7 +86,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
             (F.col("_n") == 4, "field_count"),
             (numbers_ok, "bad_number"),
         ),
-    ).select("file", "line_no", "line", "reason", "uid", "mid", "score", "timestamp")
+    ).select(*_origin(lines), "reason", "uid", "mid", "score", "timestamp")
 
 
 def _csv_fields(text: Column) -> Column:
@@ -97,9 +102,9 @@ def _csv_fields(text: Column) -> Column:
 def parse_tag_lines(lines: DataFrame) -> DataFrame:
     """Comma-separated ``uid,mid,tag,timestamp`` lines where a field in double
     quotes may hold commas and ``""`` stands for one quote."""
-    base = lines.select("file", "line_no", "line", _csv_fields(_strip_line_end(F.col("line"))).alias("_u"))
+    base = lines.select(*_origin(lines), _csv_fields(_strip_line_end(F.col("line"))).alias("_u"))
     parsed = base.select(
-        "file", "line_no", "line", F.col("_u").isNotNull().alias("_quoting_ok"), F.size("_u").alias("_n"),
+        *_origin(lines), F.col("_u").isNotNull().alias("_quoting_ok"), F.size("_u").alias("_n"),
         parse_long(trim_ws(F.get(F.col("_u"), 0))).alias("uid"),
         parse_long(trim_ws(F.get(F.col("_u"), 1))).alias("mid"),
         F.trim(F.get(F.col("_u"), 2), F.lit(" \t")).alias("tag"),
@@ -114,7 +119,7 @@ def parse_tag_lines(lines: DataFrame) -> DataFrame:
             (F.col("_n") == 4, "field_count"),
             (numbers_ok, "bad_number"),
         ),
-    ).select("file", "line_no", "line", "reason", "uid", "mid", "tag", "timestamp")
+    ).select(*_origin(lines), "reason", "uid", "mid", "tag", "timestamp")
 
 
 def _unquote_expr(x: Column) -> Column:

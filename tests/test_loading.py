@@ -217,3 +217,11 @@ def test_clustered_files_cover_narrow_mid_ranges(spark, sf001, workdir):
     one = out.filter(F.col("mid") == ranges[0][0])
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(mid), EqualTo(mid," in plan
+
+
+def test_equal_places_in_a_file_are_told_apart_by_line_id(spark):
+    # Made-up lines.
+    rows = [(2, "movies-1.dat", 1, "7^new" + "^x" * 8), (1, "movies-1.dat", 1, "7^old" + "^x" * 8)]
+    lines = spark.createDataFrame(rows, "line_id bigint, file string, line_no bigint, line string")
+    movies = rf.accepted(rf.parse_movie_lines(lines), ["line_id", *rf.MOVIE_COLUMNS])
+    assert [r.name for r in ld.delivered_movies(movies).collect()] == ["new"]

@@ -15,7 +15,7 @@ from math import log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.texts import SPANS, EachText, add_fields, struct_function
+from cinerank.llm.texts import SPANS, EachText, add_fields, quoted, struct_function
 
 KINDS = ("assign", "access", "hex", "random")
 WINDOW = 20
@@ -30,15 +30,17 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Character classes from narrow to wide, with the bits per character that a random window of 20 reaches.
 CLASSES = (
     (re.compile(r"[0-9]+"), None),  # numbers are identifiers, not keys
-    (re.compile(r"[A-Za-z_/-]+"), None),  # words, paths and slugs
+    (re.compile(r"[a-z_/-]+|[A-Z_/-]+"), None),  # words, paths and slugs
+    (re.compile(r"[A-Za-z_/-]+"), 3.8),
     (re.compile(r"[0-9a-fA-F-]+"), 3.2),
     (re.compile(r"[0-9A-Z]+|[0-9a-z]+"), 3.6),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8),
 )
-#: Harmless although random: UUIDs, and slugs of words and numbers.
+#: Harmless although random: UUIDs, slugs of words and numbers, and words written together with capitals.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(r"(?:[A-Za-z]+|[0-9]+)(?:[-_/=+](?:[A-Za-z]+|[0-9]+))+"),
+    re.compile(r"[a-z]*(?:[A-Z]+[a-z]{2,})*[A-Z]*"),
 )
 
 _PART = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
@@ -93,7 +95,7 @@ def _spans(text: str) -> tuple:
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``spans``: an array of kind, start and end (exclusive), in code points.
 
-    A null or empty text has no spans. Every row is answered by itself, so
+    A null or empty text has no spans; very long ones are searched whole. Every row is answered by itself, so
     repeated rows get equal spans. A column named ``spans`` is replaced.
     """
-    return add_fields(docs, struct_function(EachText(_spans), {"spans": SPANS})(F.col(text)), ["spans"])
+    return add_fields(docs, struct_function(EachText(_spans), {"spans": SPANS})(F.col(quoted(text))), ["spans"])

@@ -21,7 +21,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from cinerank.llm.components import components
 from cinerank.llm.texts import add_fields, quoted, struct_function, unused_name
@@ -173,17 +172,35 @@ def near_duplicates(
     return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.
+def _roots(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(``print``, ``root``) for every distinct value of ``print``: linked ones have the same root."""
+    links = components(link_fingerprints(prints, max_bits)).withColumnRenamed("node", "print")
+    return prints.join(links, "print", "left").select("print", F.coalesce("root", "print").alias("root"))
 
-    Of rows that repeat an id, one stays. Rows without an id can't be named and
-    all stay.
+
+def drop_near_duplicates(
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: that with the smallest id.
+
+    Rows without an id come last, and a hash of the whole row decides among equal
+    ids. So different texts under one id are judged each by itself, and of equal rows
+    one stays. Null and empty texts are one group.
     """
-    groups = near_duplicates(docs, doc_id=doc_id, **options)
-    key = unused_name(docs, "dropped_id")
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
-    left = docs.join(dropped, F.col(quoted(doc_id)) == F.col(key), "left_anti")
-    place, alone = unused_name(docs, "place_in_id"), unused_name(docs, "row_without_id")
-    left = left.withColumn(alone, F.when(F.col(quoted(doc_id)).isNull(), F.monotonically_increasing_id()))
-    same_id = Window.partitionBy(quoted(doc_id), alone).orderBy(F.xxhash64(*map(quoted, docs.columns)))
-    return left.withColumn(place, F.row_number().over(same_id)).where(F.col(place) == 1).drop(place, alone)
+    keys = [unused_name(docs, name) for name in ("row_key", "second_row_key")]
+    columns = [F.col(quoted(c)) for c in docs.columns]
+    keyed = docs.select("*", F.xxhash64(*columns).alias(keys[0]), F.xxhash64(F.lit(1), *columns).alias(keys[1]))
+    rows = keyed.select(F.col(quoted(doc_id)).alias("doc_id"), F.col(quoted(text)).alias("text"), *(F.col(k).alias(f"key{i}") for i, k in enumerate(keys)))
+    rows = materialize(add_fingerprints(rows, shingle_words=shingle_words).drop("text"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key0", "key1")
+    first = materialize(rows.groupBy(F.col("fingerprint").alias("print")).agg(F.min(row).alias("first")))
+    kept = _roots(first.select("print"), max_bits).join(first, "print").groupBy("root").agg(F.min("first").alias("first"))
+    kept = kept.select("first.key0", "first.key1")
+    times = materialize(rows.join(kept, ["key0", "key1"], "left_semi").groupBy("key0", "key1").agg(F.count("*").alias("times")))
+
+    def chosen(which: DataFrame) -> DataFrame:
+        return keyed.join(which, (F.col(keys[0]) == F.col("key0")) & (F.col(keys[1]) == F.col("key1")), "left_semi")
+
+    # Only rows that stand there several times have to be brought together.
+    repeated = chosen(times.where("times > 1")).dropDuplicates(keys)
+    return chosen(times.where("times = 1")).unionByName(repeated).select(*map(quoted, docs.columns))

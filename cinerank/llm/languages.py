@@ -57,8 +57,8 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_probability: np.ndarray  # buckets by languages
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """The posterior of every language for each text."""
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        """How much better each language explains each text than chance does, as a log ratio."""
         parts = [np.zeros((0, len(self.languages)))]
         for chars, starts in _blocks(texts):
             sums = np.zeros((len(starts), len(self.languages)))
@@ -68,38 +68,52 @@ class LanguageModel:
                 first, last = np.searchsorted(starts, (low + 1, low + len(rows))) - (1, 0)
                 cuts = np.maximum(starts[first:last] - low, 0)
                 sums[first:last] += np.add.reduceat(rows, cuts, axis=0, dtype=np.float64)
-            parts.append(sums)
-        scores = np.concatenate(parts)
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return scores / scores.sum(axis=1, keepdims=True)
+            places = np.diff(np.append(starts, len(chars) - 2))
+            parts.append(sums + (places * len(ORDERS) * np.log(BUCKETS))[:, None])
+        return np.concatenate(parts)
+
+    def score(self, texts: list[str]) -> np.ndarray:
+        """The posterior of every language for each text."""
+        evidence = self.evidence(texts)
+        shares = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        return shares / shares.sum(axis=1, keepdims=True)
 
 
 class _Predict:
-    def __init__(self, model):
-        self.model = model
+    def __init__(self, model, known_only: bool):
+        self.model, self.known_only = model, known_only
 
     def __call__(self, texts: list) -> Iterator[tuple]:
         model = self.model.value
         readable = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
         result = [(UNKNOWN, 0.0)] * len(texts)
-        scores = model.score([texts[i] for i in readable])
-        for i, best, score in zip(readable, scores.argmax(axis=1), scores.max(axis=1), strict=True):
-            result[i] = (model.languages[best], float(score))
+        evidence = model.evidence([texts[i] for i in readable])
+        most = evidence.max(axis=1)
+        scores = 1 / np.exp(evidence - most[:, None]).sum(axis=1)  # posterior of the best language
+        for i, language, score, ratio in zip(readable, evidence.argmax(axis=1), scores, most, strict=True):
+            if ratio > 0 or not self.known_only:
+                result[i] = (model.languages[language], float(score))
         return iter(result)
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    names: tuple[str, str] = ("lang_pred", "score"),
+    known_only: bool = False,
 ) -> DataFrame:
     """``docs`` with the most likely language and its posterior, in two columns called ``names``.
 
-    A null text or one without a letter is ``und`` with score 0. Equal scores go
+    A null text or one without a letter is ``und`` with score 0. With ``known_only``,
+    so is a text that every language explains worse than chance, such as one in
+    another script or of random letters. Equal scores go
     to the first language by name. Every row is answered by itself. Columns of
     these names are replaced. The broadcast matrix has a fixed number of buckets
     for each language.
     """
     fields = dict(zip(names, ("string", "double"), strict=True))
-    predict = struct_function(_Predict(docs.sparkSession.sparkContext.broadcast(model)), fields)
+    predict = struct_function(_Predict(docs.sparkSession.sparkContext.broadcast(model), known_only), fields)
     return add_fields(docs, predict(F.col(quoted(text))), fields)
 
 

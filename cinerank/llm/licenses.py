@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.texts import EachText, add_fields, plain_words, struct_function
+from cinerank.llm.texts import EachText, add_fields, plain_words, quoted, struct_function
 
 #: Phrases whose exact words name a license.
 PHRASES = {
@@ -122,4 +122,4 @@ def find_notices(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words`` or ``notices`` are replaced.
     """
     fields = {"n_words": "bigint", "notices": FOUND}
-    return add_fields(docs, struct_function(EachText(notices), fields, {FOUND: _FOUND_ARROW})(F.col(text)), fields)
+    return add_fields(docs, struct_function(EachText(notices), fields, {FOUND: _FOUND_ARROW})(F.col(quoted(text))), fields)

@@ -15,7 +15,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.texts import SPANS, EachText, add_fields, struct_function
+from cinerank.llm.texts import SPANS, EachText, add_fields, quoted, struct_function
 
 #: In the order in which spans are reported.
 KINDS = ("email", "ip", "card", "phone", "account", "login")
@@ -39,7 +39,7 @@ def _anchors() -> ahocorasick.Automaton:
     for digit in "0123456789":
         machine.add_word(digit, "digit")
     for cue in CUES:
-        machine.add_word(cue, "cue")
+        machine.add_word(cue, cue)
     machine.make_automaton()
     return machine
 
@@ -111,8 +111,9 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
                 free["phone"] = match.end()
                 if 9 <= len(_digits(match[0])) <= 15:
                     found["phone"].append(match.span())
-        elif anchor == "cue":
-            if last >= free["account"] and (match := _ACCOUNT.match(text, last + 1)) and (length := _account_end(match[1])):
+        elif anchor in CUES:
+            inside = text[max(last - len(anchor), 0) : last + 1 - len(anchor)].isalnum()  # of another word
+            if not inside and last >= free["account"] and (match := _ACCOUNT.match(text, last + 1)) and (length := _account_end(match[1])):
                 free["account"] = match.start(1) + length
                 found["account"].append((match.start(1), free["account"]))
         elif last >= free["login"] and (match := _LOGIN.match(text, last + 1)):
@@ -141,10 +142,10 @@ def _mask_all(texts: list):
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``spans``: an array of kind, start and end (exclusive), in code points.
 
-    A null or empty text has no spans. Every row is answered by itself, so
+    A null or empty text has no spans; very long ones are searched whole. Every row is answered by itself, so
     repeated rows get equal spans. A column named ``spans`` is replaced.
     """
-    return add_fields(docs, struct_function(EachText(_spans), {"spans": SPANS})(F.col(text)), ["spans"])
+    return add_fields(docs, struct_function(EachText(_spans), {"spans": SPANS})(F.col(quoted(text))), ["spans"])
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -152,5 +153,5 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Of overlapping finds, the first and longest names the replacement.
     """
-    masked = struct_function(_mask_all, {text: "string"})(F.col(text))
-    return add_fields(docs, masked, [text]).select(docs.columns)
+    masked = struct_function(_mask_all, {text: "string"})(F.col(quoted(text)))
+    return add_fields(docs, masked, [text]).select(*map(quoted, docs.columns))

@@ -164,12 +164,13 @@ def test_one_document_of_each_group_stays(spark):
     text = prose(1, 300)
     near = text.rsplit(" ", 1)[0] + " other"
     docs = spark.createDataFrame(
-        [(5, text, "a"), (3, near, "b"), (9, text, "c"), (4, prose(2, 300), "d"), (4, prose(2, 300), "d"), (7, None, "e"), (8, "", "f"), (None, text, "g")],
+        [(5, text, "a"), (3, near, "b"), (9, text, "c"), (4, prose(2, 300), "d"), (4, prose(2, 300), "d"), (7, None, "e"), (8, "", "f"), (None, text, "g"),
+         (9, prose(5, 90), "h"), (None, prose(6, 90), "i"), (None, prose(6, 90), "i")],
         "doc_id bigint, text string, place_in_id string",
     )
     kept = fingerprints.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.place_in_id) for r in kept.collect()) == [(0, "g"), (3, "b"), (4, "d"), (7, "e")]
+    assert sorted((r.doc_id or 0, r.place_in_id) for r in kept.collect()) == [(0, "i"), (3, "b"), (4, "d"), (7, "e"), (9, "h")]
     assert fingerprints.drop_near_duplicates(docs.limit(0)).count() == 0
 
 

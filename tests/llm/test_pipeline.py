@@ -29,6 +29,7 @@ def test_stages_on_odd_rows(spark, workdir):
         (8, prose(8, 30_000), "de", None),
         (8, prose(8, 30_000), "de", None),
         (None, prose(9, 50), None, "c"),
+        (10, "\u0416\u0449\u044a\u044e \u042d\u0444\u0451\u0439 " * 20, None, "c"),  # letters of no known language
     ]
     docs = tables(spark, workdir, rows)
     kept = {}

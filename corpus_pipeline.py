@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import contamination, fingerprints, languages, personal_data, queries
-from cinerank.llm.texts import unused_name
+from cinerank.llm.texts import quoted, unused_name
 from cinerank.session import new_run_dir
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is known; null texts and texts without a letter go."""
+    """Documents in a language that some documents name; null texts, texts without a letter and unreadable ones go."""
     try:
         model = languages.train_languages(docs)
     except ValueError:  # no document names a language, so there is nothing to tell apart
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     names = unused_name(docs, "found_language"), unused_name(docs, "found_score")
-    named = languages.identify_languages(docs, model, names=names)
+    named = languages.identify_languages(docs, model, names=names, known_only=True)
     return named.where(F.col(names[0]) != languages.UNKNOWN).drop(*names)
 
 
@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the kind of personal data in its place; ``n_chars`` follows the new text."""
     masked = personal_data.mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(*map(quoted, docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions import dot
 from cinerank.operators import als, factors
-from cinerank.operators.realtime import recent_ratings
+from cinerank.operators.realtime import LIKED_ABOVE, neighbours_of, recent_ratings
 from cinerank.session import dataset_store, materialize
 from cinerank.plans.stream_jobs import PARSE_RATING_EVENTS_SQL
 from cinerank.sources.store import write_version
@@ -133,6 +133,20 @@ def recommendation_hits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def explain_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Each entry of the user lists with the liked movie that resembles it most; null where none is similar.
+
+    Only neighbours of recommended movies are computed.
+    """
+    t = Tables(spark, root)
+    entries = user_recommendations(spark, root).select("uid", "rank", "mid")
+    liked = t.ratings.filter(F.col("score") > LIKED_ABOVE).select("uid", F.col("mid").alias("rid")).distinct()
+    near = neighbours_of(entries.select("mid"), t.movie_factors)
+    best = F.max(F.struct(F.round("r", 6).alias("near"), (-F.col("rid")).alias("first"), "rid", "r")).alias("best")
+    reasons = entries.join(near, "mid").join(liked, ["uid", "rid"]).groupBy("uid", "mid").agg(best)
+    return entries.join(reasons, ["uid", "mid"], "left").select("uid", "rank", "mid", F.col("best.rid").alias("reason"), "best.r")
+
+
 def holdout_evaluation(spark: SparkSession, root: str, out_root: str | None = None, seed: int = 42) -> DataFrame:
     """Predictions for each user's newest rating by a model that never saw the pair.
 
@@ -212,3 +226,12 @@ s AS (SELECT uid, mid, max(score) > 3 AS liked FROM e GROUP BY uid, mid)
 SELECT u.rank, count(*) AS lists, count(s.liked) AS rated, count(*) FILTER (WHERE s.liked) AS liked
 FROM u LEFT JOIN s ON s.uid = u.uid AND s.mid = u.mid GROUP BY u.rank
 """
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+WITH e AS ({USER_RECOMMENDATIONS_SQL}), n AS ({ITEM_SIMILARITY_SQL}),
+l AS (SELECT DISTINCT uid, mid FROM movie_ratings WHERE score > 3),
+b AS (SELECT e.uid, e.mid, l.mid AS reason, n.r,
+             row_number() OVER (PARTITION BY e.uid, e.mid ORDER BY round(n.r, 6) DESC, l.mid) AS k
+      FROM e JOIN l ON l.uid = e.uid JOIN n ON n.mid = e.mid AND n.rid = l.mid)
+SELECT e.uid, e.rank, e.mid, b.reason, b.r FROM e LEFT JOIN b ON b.uid = e.uid AND b.mid = e.mid AND b.k = 1
+"""

@@ -11,6 +11,7 @@ CASES = [
     (md.rating_rmse, md.RATING_RMSE_SQL),
     (md.user_recommendations, md.USER_RECOMMENDATIONS_SQL),
     (md.item_similarity, md.ITEM_SIMILARITY_SQL),
+    (md.explain_recommendations, md.EXPLAIN_RECOMMENDATIONS_SQL),
 ]
 
 

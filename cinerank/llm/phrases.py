@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cinerank.llm.texts import quoted
 from cinerank.session import materialize
 
-_BLOCK_RUNS = 1 << 19  # different runs that a task holds before it sends them
+_BLOCK_RUNS = 3 << 18  # different runs that a task holds before it sends them
 _BUCKET_BYTES = 6_000_000  # text behind one bucket of runs
 _ENDS = b".,;:!?\n\v\f\r"
 #: Byte map: letters A-Z in lower case, a line feed for everything that ends a piece, a space for a tab.
@@ -67,13 +67,17 @@ def _unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[list[bytes], list
 def _edges(docs: DataFrame, longest: int, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Counter] = {}
+        held = 0
         for batch in batches:
             for language, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 own = found.setdefault(language, Counter())
+                held -= len(own)
                 own.update(word_runs(text, longest))
-                if len(own) > _BLOCK_RUNS or len(found) > 1000:
-                    for name in [language] if len(own) > _BLOCK_RUNS else list(found):
-                        yield _pack(name, found.pop(name), buckets)
+                held += len(own)
+                while held > _BLOCK_RUNS:
+                    name = max(found, key=lambda n: len(found[n]))
+                    held -= len(found[name])
+                    yield _pack(name, found.pop(name), buckets)
         for name, own in found.items():
             yield _pack(name, own, buckets)
 

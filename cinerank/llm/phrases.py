@@ -13,7 +13,7 @@ own runs first, so that a very common one is sent once for each block of texts.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,13 +32,16 @@ _PLAIN = bytes(10 if c in _ENDS else 32 if c == 9 else c + 32 if 65 <= c <= 90 e
 _PACKED = "lang string, bucket bigint, runs binary, counts binary, finished boolean"
 
 
-def word_runs(text: str, longest: int) -> Iterator[bytes]:
+def word_runs(text: str, longest: int) -> list[bytes]:
     """The run of up to ``longest`` words that starts at each word; it is shorter only where its piece ends."""
+    runs: list[bytes] = []
     for piece in text.encode("utf-8", "replace").translate(_PLAIN).split(b"\n"):
         words = piece.split()
-        yield from map(b" ".join, zip(*(words[i:] for i in range(longest)), strict=False))
+        if len(words) >= longest:
+            runs += map(b" ".join, zip(*(words[i:] for i in range(longest)), strict=False))
         for length in range(min(longest - 1, len(words)), 0, -1):
-            yield b" ".join(words[-length:])
+            runs.append(b" ".join(words[-length:]))
+    return runs
 
 
 def _pack(language: str, counts: dict[bytes, int], buckets: int, finished: bool = False) -> pa.RecordBatch:
@@ -89,11 +92,12 @@ def _shorten(packed: DataFrame, length: int, least: int, buckets: int) -> DataFr
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         language = key[0].as_py()
-        total: Counter = Counter()
+        total: dict[bytes, int] = defaultdict(int)
         for runs, counts in _unpack(table.filter(pa.compute.invert(table["finished"]))):
             for name, count in zip(runs, counts, strict=True):
                 total[name] += count
-        common, nodes = {}, Counter()
+        common: dict[bytes, int] = {}
+        nodes: dict[bytes, int] = defaultdict(int)
         for name, count in total.items():
             if name.count(b" ") == length - 1 and name:
                 if count >= least:

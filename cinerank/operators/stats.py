@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,12 @@ def movie_month_partials(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def merged_partials(*parts: DataFrame) -> DataFrame:
+    """The partial sums of several sets of ratings as those of all of them together."""
+    sums = [F.sum(name).alias(name) for name in ("n", "n_scored", "score_sum")]
+    return reduce(DataFrame.unionByName, parts).groupBy("mid", "year_month").agg(*sums)
+
+
 def counts_from_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("mid").agg(F.sum("n").alias("count"))
 

@@ -36,12 +36,17 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(names)
 
 
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """(path, length, modificationTime) of the present files below ``paths``; their contents are not read."""
+    return spark.read.format("binaryFile").load(list(paths)).select("path", "length", "modificationTime")
+
+
 def files_state(spark: SparkSession, *paths: str) -> str:
     """A short name for the present files below ``paths``: it changes with any name, size or modification time.
 
     The contents are not read.
     """
-    files = spark.read.format("binaryFile").load(list(paths))
+    files = data_files(spark, *paths)
     mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     count, total = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
     return f"{count}-{int(total or 0) & (2**64 - 1):016x}"
@@ -99,9 +104,12 @@ def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def version_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders of every committed version, oldest first."""
+    return [f"{root}/{name}/{v}" for v in _versions(spark, f"{root}/{name}")]
+
+
 def read_all_versions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """Union of every committed version: the form of an append-only table."""
-    versions = _versions(spark, f"{root}/{name}")
-    if not versions:
-        return None
-    return spark.read.parquet(*[f"{root}/{name}/{v}" for v in versions])
+    folders = version_folders(spark, root, name)
+    return spark.read.parquet(*folders) if folders else None

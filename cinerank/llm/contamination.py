@@ -20,14 +20,18 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cinerank.llm.texts import EachText, add_fields, plain_words, quoted, struct_function, unused_name
 from cinerank.session import materialize
 
-HITS = "array<struct<item:bigint,n_item_shingles:bigint,n_shared:bigint,containment:double>>"
-_HITS_ARROW = pa.list_(
-    pa.struct([("item", pa.int64()), ("n_item_shingles", pa.int64()), ("n_shared", pa.int64()), ("containment", pa.float64())])
-)
+
+def _hits_type(item: str) -> tuple[str, pa.DataType]:
+    """The type of a document's hits in SQL and in Arrow, for item ids of type ``item`` (bigint or string)."""
+    fields = [("item", item), ("n_item_shingles", "bigint"), ("n_shared", "bigint"), ("containment", "double")]
+    kinds = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64()}
+    sql = ",".join(f"{name}:{kind}" for name, kind in fields)
+    return f"array<struct<{sql}>>", pa.list_(pa.struct([(name, kinds[kind]) for name, kind in fields]))
 
 
 def shingles(words: list[bytes], length: int) -> Iterator[bytes]:
@@ -39,14 +43,18 @@ class ItemIndex:
 
     def __init__(self, length: int, share: float):
         self.length, self.share = length, share
-        self.items: list[tuple[int, frozenset[bytes]]] = []
+        self.items: list[tuple[int | str, frozenset[bytes]]] = []
+        self.lengths: set[int] = set()
         self.sketch: dict[bytes, list[int]] = {}
         self.size = 0
 
-    def add(self, item: int, text: str | None) -> None:
-        own = frozenset(shingles(plain_words(text or ""), self.length))
-        if not own:
+    def add(self, item: int | str, text: str | None) -> None:
+        words = plain_words(text or "")
+        if not words:
             return
+        length = min(self.length, len(words))  # a shorter item is one shingle
+        own = frozenset(shingles(words, length))
+        self.lengths.add(length)
         largest = 2 ** len(own).bit_length() - 1  # of the item's size class
         enough = math.floor((1 - self.share) * largest + 1e-9) + 1
         for shingle in sorted(own, key=xxhash.xxh64_intdigest)[:enough]:
@@ -54,12 +62,15 @@ class ItemIndex:
         self.items.append((item, own))
         self.size += len(own)
 
+    def _all_shingles(self, words: list[bytes]) -> Iterator[bytes]:
+        return chain.from_iterable(shingles(words, length) for length in self.lengths)
+
     def hits(self, text: str) -> list[dict]:
         words = plain_words(text)
-        seeds = set(filter(self.sketch.__contains__, shingles(words, self.length)))
+        seeds = set(filter(self.sketch.__contains__, self._all_shingles(words)))
         if not seeds:
             return []
-        there = set(shingles(words, self.length))
+        there = set(self._all_shingles(words))
         found = []
         for item, own in (self.items[place] for place in sorted({i for seed in seeds for i in self.sketch[seed]})):
             size, shared = len(own), len(own & there)
@@ -105,17 +116,22 @@ def contaminated(
     about ``block_shingles`` shingles. A benchmark of one block takes one pass over
     ``docs``. A larger one takes a pass for each block, whose hits are stored before
     the next block is formed, so memory doesn't grow with the benchmark.
-    Null texts, and items or documents of fewer than ``shingle_words`` words,
-    have no shingles and no hits. Items without an id are left out; of items that
-    repeat an id, each different text is searched by itself. A column named as
-    ``into`` is replaced.
+    An item of fewer than ``shingle_words`` words is found where all its words stand
+    in a row, so leave out items that are no more than a common word. Null and
+    empty texts have no hits. Very long documents are searched whole. Items without
+    an id are left out; of items that repeat an id, each different text is searched
+    by itself. Ids that are no whole numbers are returned as text. A column named
+    as ``into`` is replaced.
     """
-    rows = items.select(F.col(quoted(item_id)).cast("bigint"), F.col(quoted(item_text))).dropna().dropDuplicates()
+    own_id = items.select(quoted(item_id)).schema[0].dataType
+    id_type = "bigint" if isinstance(own_id, IntegralType) else "string"
+    hits_type, arrow_type = _hits_type(id_type)
+    rows = items.select(F.col(quoted(item_id)).cast(id_type), F.col(quoted(item_text))).dropna().dropDuplicates()
     blocks = _blocks(rows, shingle_words, share, block_shingles)
     content = F.col(quoted(text))
 
     def search(shared) -> Column:
-        found = struct_function(EachText(_Search(shared)), {"hits": HITS}, {HITS: _HITS_ARROW})(content)["hits"]
+        found = struct_function(EachText(_Search(shared)), {"hits": hits_type}, {hits_type: arrow_type})(content)["hits"]
         return F.array_sort(found)
 
     first, second = next(blocks), next(blocks, None)
@@ -132,7 +148,7 @@ def contaminated(
         shared.destroy()
     by_text = reduce(DataFrame.unionByName, parts).groupBy(key).agg(F.array_sort(F.flatten(F.collect_list(hits))).alias(hits))
     both = docs.select("*", digest).join(by_text, key, "left")
-    return add_fields(both, F.struct(F.coalesce(hits, F.array().cast(HITS)).alias(into)), [into]).drop(key, hits)
+    return add_fields(both, F.struct(F.coalesce(hits, F.array().cast(hits_type)).alias(into)), [into]).drop(key, hits)
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:

@@ -158,9 +158,15 @@ def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether the address of each page is blocked, by rule or by what is learned about its template."""
-    pages = read(spark, tables, "pages").select("page_id", "url")
-    judged = url_templates.filter_urls(pages, block=BLOCKED_URLS, allow=ALLOWED_URLS)
+    """Whether the address of each page is blocked, by rule or by what is learned about its template.
+
+    Pages whose text is a labelled document tell good templates from bad ones.
+    """
+    labels = read(spark, tables, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    texts = read(spark, tables, "documents").select("doc_id", url_templates.text_key(F.col("text")).alias("key"))
+    pages = read(spark, tables, "pages").select("page_id", "url", "html")
+    pages = url_templates.judge_by_text(pages, texts.join(labels, "doc_id")).drop("html")
+    judged = url_templates.filter_urls(pages, block=BLOCKED_URLS, allow=ALLOWED_URLS, known="bad_text")
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "block_share")
 
 

@@ -235,18 +235,25 @@ def _kept(texts: list, ranges: list) -> Iterator[tuple]:
         yield b" ".join(parts).decode(), len(words), removed
 
 
-def _crowded_buckets(seeds: DataFrame, window: int, buckets: int, times: float) -> np.ndarray:
-    """The buckets that hold more than ``times`` an even share of all windows; there are fewer than ``buckets / times``."""
+def _deal_out(seeds: DataFrame, window: int, buckets: int, times: float, most: int) -> tuple[int, np.ndarray]:
+    """How many buckets the windows need, and which of them are crowded.
+
+    It is a multiple of ``buckets`` that leaves about ``most`` windows to each. Crowded
+    buckets hold more than ``times`` an even share; there are fewer than 1 in ``times``.
+    """
     run = partial(_count_batches, window=window, buckets=buckets)
     sizes = seeds.mapInArrow(run, "bucket bigint, windows bigint").groupBy("bucket").agg(F.sum("windows").alias("windows"))
     sizes = materialize(sizes)
     total = sizes.agg(F.sum("windows")).first()[0] or 0
-    found = sizes.where(F.col("windows") > times * total / buckets).select("bucket").toArrow()
-    return found["bucket"].to_numpy()
+    found = sizes.where(F.col("windows") > times * total / buckets).select("bucket").toArrow()["bucket"].to_numpy()
+    parts = max(1, -(-total // (buckets * most)))
+    # Buckets are dealt by remainder, so these parts are what one bucket splits into.
+    return buckets * parts, (found[:, None] + buckets * np.arange(parts)).ravel()
 
 
 def remove_repeats(
-    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = 35, crowded: float = 4.0
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = 35, crowded: float = 4.0,
+    bucket_windows: int = 2_000_000,
 ) -> DataFrame:
     """``docs`` without the words of passages that occur elsewhere, with ``n_words`` and ``n_removed``.
 
@@ -257,17 +264,18 @@ def remove_repeats(
     joined by one space. A null text becomes an empty one. Repeated rows count as
     copies of each other. Columns named ``n_words`` or ``n_removed`` are replaced.
 
-    Windows are compared by 64 bits of hash. The number of
-    buckets follows ``spark.sql.shuffle.partitions``, which should follow the input.
-    A bucket with more than ``crowded`` times an even share of the windows is
+    Windows are compared by 64 bits of hash, in buckets of about ``bucket_windows``
+    windows at most. So the memory of a task doesn't grow with the input. A bucket with more than ``crowded`` times an even share of the windows is
     spread over all buckets; the result is the same for any value.
     """
     key = F.xxhash64(quoted(doc_id), quoted(text))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     seeds = docs.where(F.col(quoted(text)).isNotNull()).select(key.alias("doc"), F.col(quoted(text)).alias("text"))
-    full = _crowded_buckets(seeds, window, buckets, crowded)
+    buckets, full = _deal_out(seeds, window, 4 * tasks, crowded, bucket_windows)
     run = partial(_seed_batches, window=window, buckets=buckets, crowded=full)
     packed = seeds.mapInArrow(run, "bucket bigint, records binary, hashes binary, settled binary")
+    if buckets > 4 * tasks:
+        packed = packed.repartition(buckets // 4, "bucket")
     extend = partial(_extend, window=window)
     found = packed.groupBy("bucket").applyInArrow(lambda table: extend(table), "doc bigint, range bigint")
     own, ranges = unused_name(docs, "row_key"), unused_name(docs, "repeated_ranges")

@@ -110,19 +110,52 @@ def judge_templates(
     return add_fields(both, F.col(own), ["template", "block_share"]).drop(key, own)
 
 
-def filter_urls(pages: DataFrame, *, block: list[str], allow: list[str], url: str = "url", most_blocked: float = 0.9) -> DataFrame:
+def text_key(text: Column) -> Column:
+    """A hash of the letters and digits of a text, word by word; null if it has none."""
+    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    return F.when(words != "", F.sha2(words, 256))
+
+
+def _main_text(html: Column) -> Column:
+    """The article of a page without its heading and markup; all of the page where it has no article."""
+    article = F.regexp_extract(html, r"(?is)<article\b[^>]*+>(?:\s*+<h1\b.*?</h1>)?(.*?)</article>", 1)
+    return F.regexp_replace(F.when(article != "", article).otherwise(html), r"<[^>]*+>|&#?\w++;", " ")
+
+
+def judge_by_text(pages: DataFrame, judged: DataFrame, *, html: str = "html", into: str = "bad_text") -> DataFrame:
+    """``pages`` with ``into``: whether the text of a page is that of a bad document.
+
+    ``judged`` holds the ``text_key`` of documents as ``key``, and a boolean ``bad``; rows
+    with a null count for nothing. Whole texts are compared by their words; case,
+    punctuation and markup don't matter. Where equal texts are judged differently, the
+    majority decides, and a tie counts as bad. Pages that match no judged text, or
+    have none, get null. A column named ``into`` is replaced.
+    """
+    key, known = unused_name(pages, "text_key"), unused_name(pages, "known_text")
+    rows = judged.where(F.col("key").isNotNull() & F.col("bad").isNotNull())
+    by_text = rows.groupBy(F.col("key").alias(key)).agg((F.avg(F.col("bad").cast("int")) >= 0.5).alias(known))
+    both = pages.withColumn(key, text_key(_main_text(F.col(quoted(html))))).join(by_text, key, "left")
+    return add_fields(both, F.struct(F.col(known).alias(into)), [into]).drop(key, known)
+
+
+def filter_urls(
+    pages: DataFrame, *, block: list[str], allow: list[str], url: str = "url", known: str | None = None, most_blocked: float = 0.9
+) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (block or allow).
 
-    The longest rule that fits decides. The addresses that rules decide are the
-    labels from which templates are learned; these decide the rest. An address that
-    is null or has no ``://`` has an empty host and path. Columns of these names
-    are replaced.
+    The longest rule that fits decides. Templates decide the rest. They are learned
+    from the addresses that rules decide and, where ``known`` names a boolean column,
+    from what it says of the others: true for a bad page, null for an unknown one.
+    An address that is null or has no ``://`` has an empty host and path. Columns
+    named like results are replaced.
     """
     host, path = url_parts(F.col(quoted(url)))
     parts = add_fields(pages, F.struct(host.alias("host"), path.alias("path")), ["host", "path"])
     ruled = add_fields(parts, F.struct(matching_rule(F.col("host"), F.col("path"), [*block, *allow]).alias("rule")), ["rule"])
     label = unused_name(ruled, "blocked")
-    judged = judge_templates(ruled.withColumn(label, F.col("rule").isin(block)), blocked=label)
-    bad = F.coalesce(F.col(label), F.col("block_share") >= most_blocked)
+    by_rule = F.when(F.col("rule").isNotNull(), F.col("rule").isin(block))
+    evidence = F.coalesce(by_rule, F.col(quoted(known))) if known else by_rule
+    judged = judge_templates(ruled.withColumn(label, evidence), blocked=label)
+    bad = F.coalesce(by_rule, F.col("block_share") >= most_blocked)
     verdict = F.struct(F.when(bad, F.lit("block")).otherwise(F.lit("allow")).alias("verdict"))
     return add_fields(judged, verdict, ["verdict"]).drop(label)

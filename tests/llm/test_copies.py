@@ -25,8 +25,8 @@ def without_repeats(texts, window):
     return result
 
 
-@pytest.mark.parametrize("crowded", [0.0, 4.0])
-def test_repeated_passages_equal_a_count_of_all_windows(spark, crowded):
+@pytest.mark.parametrize("crowded,bucket_windows", [(0.0, 2_000_000), (4.0, 2_000_000), (0.0, 50), (1.5, 7)])
+def test_repeated_passages_equal_a_count_of_all_windows(spark, crowded, bucket_windows):
     pick = random.Random(5)
     shared = [prose(100 + i, n) for i, n in enumerate((34, 35, 36, 60, 200))]
     texts = [None, "", "same " * 34, "same " * 36, "tick tock " * 400, prose(1, 35), prose(1, 35)]
@@ -36,7 +36,7 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark, crowded):
     near = texts[-1].split()
     near[len(near) // 2] = "changed"
     texts += [" ".join(near), texts[-1]]
-    found = repeats.remove_repeats(documents(spark, texts).repartition(5), crowded=crowded).orderBy("doc_id").collect()
+    found = repeats.remove_repeats(documents(spark, texts).repartition(5), crowded=crowded, bucket_windows=bucket_windows).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_removed, r.text) for r in found] == without_repeats(texts, 35)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.llm import mixing, url_templates
 from cinerank.llm.queries import source_mix
@@ -90,3 +91,32 @@ def test_templates_learn_from_labelled_addresses(spark):
     assert set(shares) == {"/bad/*", "/good/*.html", "/tag/*/x", "/a/b/c/d/**"}
     assert shares["/bad/*"] > 0.95 and shares["/tag/*/x"] > 0.95 and shares["/good/*.html"] < 0.05 and shares["/a/b/c/d/**"] == 0.5
     assert {r.block_share for r in judged if r.host != "h"} == {0.5}
+
+
+def test_pages_are_judged_by_the_text_they_show(spark):
+    good, bad = "Fresh bread & butter, daily!", "win CASH now"
+    judged = [(good, False), (good, False), (good, True), (bad, True), (bad, False), (bad, None), ("...", True), (None, True)]
+    judged = spark.createDataFrame(judged, "text string, bad boolean").select(url_templates.text_key(F.col("text")).alias("key"), "bad")
+    page = "<html><nav>menu</nav><article class='a'><h1>Title</h1><p>{}</p></article><footer>end</footer></html>"
+    html = {
+        page.format("Fresh <b>bread</b> &amp; butter,<br>daily"): False,
+        page.format("Win cash<br/>now"): True,
+        "<p>win cash now</p>": True,
+        page.format("win cash now and then"): None,
+        page.format(""): None,
+        "": None,
+        None: None,
+    }
+    pages = spark.createDataFrame([(h, "own") for h in html for _ in range(2)], "html string, bad_text string")
+    found = url_templates.judge_by_text(pages, judged).collect()
+    assert len(found) == 2 * len(html) and all(r.bad_text is html[r.html] for r in found)
+
+
+def test_what_is_known_of_pages_blocks_their_template(spark):
+    rows = [(f"http://a.example/bad/{i}", True if i < 40 else None) for i in range(50)]
+    rows += [(f"http://a.example/good/{i}", False if i < 40 else None) for i in range(50)]
+    rows += [("http://b.example/x", True), ("http://ok.example/bad/1", True), ("http://a.example/bad/" + "9" * 50_000, None)]
+    pages = spark.createDataFrame(rows, "url string, known boolean")
+    found = url_templates.filter_urls(pages, block=[], allow=["ok.example/"], known="known").collect()
+    assert len(found) == len(rows)
+    assert all((r.verdict == "block") == r.url.startswith("http://a.example/bad/") for r in found)

@@ -70,6 +70,18 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return f"{root}/{name}/{versions[-1]}" if versions else None
 
 
+def newest_table(spark: SparkSession, root: str, pattern: str) -> str | None:
+    """The name of the table written last among those whose names match ``pattern``, such as ``index/*/terms``."""
+    fs, top = _fs(spark, root)
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(top, f"{pattern}/v=*/_SUCCESS")) or []
+    versions = [status.getPath().getParent() for status in found]
+    if not versions:
+        return None
+    newest = max(versions, key=lambda path: path.getName()).getParent()
+    depth = pattern.count("/") + 1
+    return "/".join(newest.toString().split("/")[-depth:])
+
+
 def write_version(
     df: DataFrame,
     root: str,

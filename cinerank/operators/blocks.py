@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 1024
+BUCKET_ROWS = 2048
 
 
 def block_count(n_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
@@ -233,25 +234,41 @@ def band_keys(vectors: DataFrame, bits: int, bands: int, seed: int) -> DataFrame
     return src.mapInArrow(run, f"id bigint, features {src.schema['features'].dataType.simpleString()}, band int, key bigint")
 
 
-def bucket_similar_pairs(keyed: DataFrame, threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """(mid, rid, r) above ``threshold`` among vectors sharing a (band, key) bucket.
-
-    A bucket larger than ``block_rows`` is split into sub-blocks by id hash,
-    and sub-block pairs of one bucket are multiplied like the exact job's
-    block pairs, so no task holds more than two sub-blocks.
+def _cell_kernel(threshold: float):
+    def run(cell: pa.Table) -> pa.Table:
+        ids = cell["id"].to_numpy().astype(np.int64)
+        feats = cell["features"].combine_chunks()
+        mat = feats.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
+        mat /= np.sqrt(np.einsum("ij,ij->i", mat, mat))[:, None]
+        subs, left, right = (cell[name].to_numpy() for name in ("sub", "l", "r"))
+        a, b = np.flatnonzero(subs == left), np.flatnonzero(subs == right)
+        rows, cols = np.nonzero(mat[a] @ mat[b].T > threshold - 1e-9)
+        rows, cols = a[rows], b[cols]
+        once = ids[rows] < ids[cols] if left[0] == right[0] else ids[rows] != ids[cols]
+        rows, cols = rows[once], cols[once]
+        # A block product may round a pair differently in each bucket; this sum doesn't.
+        cos = np.einsum("ij,ij->i", mat[rows], mat[cols])
+        rows, cols, cos = (x[cos > threshold] for x in (rows, cols, cos))
+        low, high = np.minimum(ids[rows], ids[cols]), np.maximum(ids[rows], ids[cols])
+        return pa.table({"mid": low, "rid": high, "r": cos})
+
+    return run
+
+
+def bucket_similar_pairs(keyed: DataFrame, threshold: float, block_rows: int = BUCKET_ROWS) -> DataFrame:
+    """(mid, rid, r): ordered pairs above ``threshold`` among vectors sharing a (band, key) bucket, each once.
+
+    A bucket larger than ``block_rows`` is split into sub-blocks by id hash, and
+    each pair of its sub-blocks is multiplied on its own, so no task holds more
+    than two. Only such buckets are listed and sent to every task.
     """
-    sizes = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
-    subs = keyed.join(sizes, ["band", "key"]).withColumn(
-        "sub", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / F.lit(block_rows))).cast("int")
-    ).withColumn("nsub", F.ceil(F.col("n") / F.lit(block_rows)).cast("int"))
-    grouped = subs.groupBy("band", "key", "sub", "nsub").agg(
-        F.collect_list(F.struct("id", "features")).alias("rows")
-    )
-    left = grouped.select(
-        "band", "key", F.col("sub").alias("l_block"), F.col("rows").alias("l_rows"),
-        F.explode(F.sequence(F.col("sub"), F.col("nsub") - 1)).alias("r_block"),
-    )
-    right = grouped.select("band", "key", F.col("sub").alias("r_block"), F.col("rows").alias("r_rows"))
-    pairs = left.join(right, ["band", "key", "r_block"])
-    run, schema = _similar_kernel(threshold)
-    return pairs.select("l_block", "r_block", "l_rows", "r_rows").mapInArrow(run, schema)
+    large = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > block_rows)
+    large = large.select("band", "key", F.ceil(F.col("n") / F.lit(block_rows)).cast("int").alias("subs"))
+    subs = keyed.join(F.broadcast(large), ["band", "key"], "left").withColumn("subs", F.coalesce("subs", F.lit(1)))
+    subs = subs.withColumn("sub", F.pmod(F.xxhash64("id"), F.col("subs")).cast("int"))
+    cells = subs.select("band", "key", "id", "features", "sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("other"))
+    cells = cells.select("*", F.least("sub", "other").alias("l"), F.greatest("sub", "other").alias("r")).drop("other")
+    found = cells.groupBy("band", "key", "l", "r").applyInArrow(_cell_kernel(threshold), "mid bigint, rid bigint, r double")
+    once = found.groupBy("mid", "rid").agg(F.max("r").alias("r"))
+    both = F.array(F.struct("mid", "rid"), F.struct(F.col("rid").alias("mid"), F.col("mid").alias("rid")))
+    return once.select(F.explode(both).alias("pair"), "r").select("pair.mid", "pair.rid", "r")

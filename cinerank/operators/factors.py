@@ -91,27 +91,29 @@ def item_similarity(movie_factors: DataFrame, threshold: float = 0.6) -> DataFra
 
 def key_shape(n: int, threshold: float, recall: float) -> tuple[int, int]:
     """Sign bits in a key and number of keys for ``n`` vectors; see ``approximate_item_similarity``."""
-    bits = max(4, math.ceil(math.log2(max(n, 1))) - 4)
+    size = math.ceil(math.log2(max(n, 1)))
+    bits = max(1, size - 11, min(3, size - 9))
     agree = (1 - math.acos(threshold) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
 
 
 def approximate_item_similarity(
     movie_factors: DataFrame, threshold: float = 0.6, seed: int = 7, recall: float = 0.92,
-    block_rows: int = blocks.DEFAULT_BLOCK_ROWS,
+    block_rows: int = blocks.BUCKET_ROWS,
 ) -> DataFrame:
     """(mid, rid, r): pairs above the cosine threshold found by banded random-hyperplane LSH.
 
     Each vector gets keys of sign bits against random hyperplanes (fixed by
     ``seed``), one for each band, and pairs with an equal key are scored. Two
     vectors at angle t share a key with probability (1 - t / pi) ** bits. The
-    number of bits follows the number of movies, so that a bucket's size stays the
-    same, and the number of bands is such that ``recall`` of the pairs at the
-    threshold are found, more of the closer ones. Work grows with about the 1.5th
-    power of the catalogue. Every reported r is the exact cosine.
+    number of bits follows the number of movies, so that a bucket of a large catalogue
+    holds 1,000 to 2,000: multiplying them costs about as much as sending them there,
+    and smaller buckets would need more bands, each with a copy of every vector. The
+    number of bands is such that ``recall`` of the pairs at the threshold are found,
+    more of the closer ones. Work grows with about the 1.5th power of the catalogue.
+    Every reported r is the exact cosine.
     """
     bits, bands = key_shape(movie_factors.count(), threshold, recall)
     vecs = similarity_vectors(movie_factors)
     keyed = blocks.band_keys(vecs, bits, bands, seed)
-    pairs = blocks.bucket_similar_pairs(keyed, threshold, block_rows)
-    return pairs.dropDuplicates(["mid", "rid"])
+    return blocks.bucket_similar_pairs(keyed, threshold, block_rows)

@@ -152,3 +152,21 @@ def test_twice_the_movies_need_clearly_less_than_four_times_the_pairs():
         return bands * n * n / 2**bits
 
     assert all(pairs(2 * n) < 3.2 * pairs(n) for n in (1_000, 20_000, 1_000_000))
+
+
+def test_approximate_similarity_sends_each_vector_to_few_buckets():
+    """Every band holds a copy of each vector, so their number bounds what is shuffled."""
+    from cinerank.operators.factors import key_shape
+
+    assert key_shape(40_000, 0.6, 0.92)[1] < 20 and key_shape(2_400_000, 0.6, 0.92)[1] < 130
+
+
+def test_buckets_split_into_parts_lose_no_pair(spark):
+    """Made-up vectors, half of them copies of one, in buckets split into many parts."""
+    rng = np.random.default_rng(5)
+    vectors = [(i, [float(x) for x in (rng.normal(size=4) if i % 2 else np.ones(4))]) for i in range(120)]
+    df = spark.createDataFrame(vectors, "mid bigint, features array<float>")
+    whole, parts = (
+        {(r.mid, r.rid, round(r.r, 9)) for r in factors.approximate_item_similarity(df, block_rows=n).collect()} for n in (1000, 7))
+    exact = {(r.mid, r.rid, round(r.r, 9)) for r in factors.item_similarity(df).collect()}
+    assert whole == parts and whole <= exact and len(whole) >= 0.9 * len(exact)

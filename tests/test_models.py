@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,46 @@ def test_als_beats_global_mean_on_planted_data(spark):
     assert got < 0.8 * base
 
 
+def test_solved_vectors_minimize_the_penalized_error(monkeypatch):
+    """Also where a user's ratings are taken in several pieces; the error is that of the vectors found."""
+    monkeypatch.setattr(als, "PIECE", 7)
+    rng = np.random.default_rng(5)
+    movies, counts = rng.normal(size=(40, 4)).astype(np.float32), np.array([3, 25, 1])
+    others, scores = rng.integers(0, 40, 29).astype(np.int32), rng.normal(size=29).astype(np.float32)
+    ids, found, error, n = als._solve(movies, (np.array([2, 5, 9]), counts, others, scores), 0.1)
+    assert list(ids) == [2, 5, 9] and n == 29
+    squares = 0.0
+    for v, x, y in zip(found, np.split(movies[others], [3, 28]), np.split(scores, [3, 28])):
+        assert np.allclose(x.T @ (x @ v - y) + 0.1 * len(y) * v, 0, atol=1e-4)
+        squares += np.sum((x @ v - y) ** 2)
+    assert error == pytest.approx(squares, rel=1e-4)
+
+
+def test_chunks_hold_all_ratings_of_an_id(monkeypatch):
+    monkeypatch.setattr(als, "CHUNK_RATINGS", 10)
+    own = np.repeat(np.array([0, 8, 16, 24]), [4, 35, 1, 12]).astype(np.int32)
+    rows = pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.arange(52, dtype=np.int32)), pa.array(np.arange(52.0))],
+                                      names=["own", "other", "score"])
+    chunks = [c.to_pydict() for c in als._pack(rows.slice(i, 5) for i in range(0, 52, 5))]
+    read = lambda name, kind: [np.frombuffer(c[name][0], kind) for c in chunks]
+    assert len(chunks) > 1
+    assert list(np.concatenate(read("ids", np.int32))) == [0, 8, 16, 24]
+    assert list(np.concatenate(read("counts", np.int64))) == [4, 35, 1, 12]
+    assert list(np.concatenate(read("others", np.int32))) == list(range(52))
+
+
+def test_fit_reports_the_error_of_its_predictions(spark):
+    """Ratings with repeats: the error that a fit gives is that of the saved model's predictions."""
+    rng = np.random.default_rng(2)
+    rows = [(int(rng.integers(60)), int(rng.integers(40)), float(rng.integers(1, 11)) / 2) for _ in range(900)]
+    _, _, prepared = als.prepare(spark.createDataFrame(rows + rows[:50], "uid bigint, mid bigint, score double"))
+    users, _ = als.factorize(als.link(prepared), rank=5, reg=0.1)
+    predicted = als.fit(prepared, rank=5, reg=0.1).transform(prepared)
+    error = predicted.agg(F.sqrt(F.avg(F.pow(F.col("score") - F.col("prediction"), F.lit(2)))), F.count("prediction")).first()
+    assert error[1] == 950
+    assert als.training_rmse(users) == pytest.approx(error[0], rel=1e-5)
+
+
 def test_train_als_law(spark, sf0001, workdir):
     out = md.train_als(spark, sf0001, out_root=workdir)
     from cinerank.sources.tables import Tables

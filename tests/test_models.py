@@ -116,6 +116,21 @@ def test_fit_reports_the_error_of_its_predictions(spark):
     assert als.training_rmse(users) == pytest.approx(error[0], rel=1e-5)
 
 
+def test_vectors_are_stored_once_and_not_shuffled_to_every_block(spark, monkeypatch):
+    rows = [(u, m, float((u * m) % 5)) for u in range(40) for m in range(30) if (u + m) % 3]
+    _, _, prepared = als.prepare(spark.createDataFrame(rows, "uid bigint, mid bigint, score double"))
+    for blocks in (als.BLOCKS, spark.sparkContext.defaultParallelism + 3):
+        monkeypatch.setattr(als, "BLOCKS", blocks)
+        links = als.link(prepared)
+        assert len(links.by_user) >= blocks
+        parts = als.factorize(links, rank=4, iterations=2, reg=0.1)
+        for part in parts:
+            assert part.isCheckpointed() and b"Shuffled" not in part.toDebugString()
+            ids = np.concatenate([p[0] for p in part.collect()])
+            assert len(set(ids)) == len(ids)
+        assert als.training_rmse(parts[0]) < 0.7  # the scores deviate by 1.4
+
+
 def test_train_als_law(spark, sf0001, workdir):
     out = md.train_als(spark, sf0001, out_root=workdir)
     from cinerank.sources.tables import Tables

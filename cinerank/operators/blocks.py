@@ -1,11 +1,10 @@
 """Blocked dense products of factor vectors, run as vectorized tasks.
 
-Vectors are grouped into blocks of at most a few thousand rows. Block pairs
-are joined on block ids, and each pair is multiplied with NumPy inside
-``mapInArrow``, emitting only what survives: the best k per left row, or the
-pairs above a similarity threshold. Every pair is scored exactly once and no
-task ever holds more than two blocks, so memory per task is bounded no matter
-how large the tables grow.
+Vectors are grouped into blocks of at most a few thousand rows, which are stored once.
+Each task reads some blocks of both sides, without a shuffle, and multiplies every pair
+with NumPy inside ``mapInArrow``, emitting only what survives: the best k per left row,
+or the pairs above a similarity threshold. Every pair is scored exactly once, and memory
+per task is bounded no matter how large the tables grow.
 """
 
 from __future__ import annotations
@@ -17,8 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.session import materialize
+
 DEFAULT_BLOCK_ROWS = 1024
 BUCKET_ROWS = 2048
+# Right blocks that a task holds at most, and tasks for each core.
+HELD_BLOCKS = 256
+TASKS_PER_CORE = 4
 
 
 def block_count(n_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
@@ -50,70 +54,93 @@ def _unpack(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     return ids.astype(np.int64), mat.astype(np.float64)
 
 
-def _top_k_kernel(k: int, positive_only: bool):
-    out_schema = pa.schema([("uid", pa.int64()), ("mid", pa.int64()), ("score", pa.float64())])
+def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int, places: int | None) -> np.ndarray:
+    """Which candidates can be among their row's k best by score rounded to ``places`` descending, then id.
+
+    Scores so near to a rounding limit that Spark may round them the other way always stay.
+    """
+    value, unsure = scores, np.zeros(len(scores), bool)
+    if places is not None:
+        scaled = scores * 10.0**places
+        value = np.floor(scaled + 0.5)
+        unsure = (np.abs(scaled - np.floor(scaled) - 0.5) < 1e-3) | (np.abs(scaled) > 2**43)
+    order = np.lexsort((ids, -value, unsure, rows))
+    sorted_rows = rows[order]
+    place = np.arange(len(order)) - np.searchsorted(sorted_rows, sorted_rows)
+    return order[(place < k) | unsure[order]]
+
+
+def _top_k_kernel(k: int, positive_only: bool, places: int | None):
+    names = ["uid", "mid", "score"]
 
     def run(batches):
+        block = uid = None
         for batch in batches:
-            left, right = batch.column("l_rows"), batch.column("r_rows")
-            us, ms, ss = [], [], []
-            for i in range(batch.num_rows):
-                uid, u = _unpack(left[i])
-                mid, m = _unpack(right[i])
+            for i, number in enumerate(batch.column("l_block").to_pylist()):
+                if number != block:  # all right blocks of a left one come in a row
+                    if block is not None:
+                        yield pa.RecordBatch.from_arrays([pa.array(uid[rows]), pa.array(mids), pa.array(scores)], names=names)
+                    block, (uid, u) = number, _unpack(batch.column("l_rows")[i])
+                    rows, mids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+                    floor = np.full(len(uid), -np.inf)
+                mid, m = _unpack(batch.column("r_rows")[i])
                 if len(uid) == 0 or len(mid) == 0:
                     continue
-                scores = u @ m.T
+                product = u @ m.T
+                if len(rows) == 0 and len(mid) > k:
+                    floor = np.partition(product, len(mid) - k, axis=1)[:, len(mid) - k] - 2e-6
+                hit = product >= floor[:, None]
                 if positive_only:
-                    scores = np.where(scores > 0, scores, -np.inf)
-                kk = min(k, len(mid))
-                # Candidates: everything at or above each row's k-th best score,
-                # with a small margin so ties survive to the exact final ranking.
-                kth = np.partition(scores, len(mid) - kk, axis=1)[:, len(mid) - kk]
-                keep = (scores >= (kth - 2e-6)[:, None]) & np.isfinite(scores)
-                rows, cols = np.nonzero(keep)
-                us.append(uid[rows])
-                ms.append(mid[cols])
-                ss.append(scores[rows, cols])
-            if us:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(us)), pa.array(np.concatenate(ms)), pa.array(np.concatenate(ss))],
-                    schema=out_schema,
-                )
+                    hit &= product > 0
+                new, cols = np.nonzero(hit & np.isfinite(product))
+                if len(new) == 0:
+                    continue
+                rows, mids, scores = (np.concatenate(x) for x in ((rows, new), (mids, mid[cols]), (scores, product[new, cols])))
+                kept = _best(rows, mids, scores, k, places)
+                rows, mids, scores = rows[kept], mids[kept], scores[kept]
+                # Below a row's k-th best score, with a margin for rounding, nothing can enter its list.
+                order = np.lexsort((-scores, rows))
+                place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+                kth = order[place == k - 1]
+                floor[rows[kth]] = np.maximum(floor[rows[kth]], scores[kth] - 2e-6)
+        if block is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(uid[rows]), pa.array(mids), pa.array(scores)], names=names)
 
     return run, "uid bigint, mid bigint, score double"
 
 
-def _block_pairs(left_blocks: DataFrame, right_blocks: DataFrame, n_right: int, upper_only: bool) -> DataFrame:
-    """Every left block beside every right block, with the pairs dealt out evenly over tasks.
+def _stored(vectors: DataFrame, n_blocks: int, parts: int, side: str) -> DataFrame:
+    """The blocks of ``vectors``, stored in ``parts`` equal partitions."""
+    dealt = blockify(vectors, n_blocks).repartitionById(parts, (F.col("block") % parts).cast("int"))
+    return materialize(dealt.select(F.col("block").alias(f"{side}_block"), F.col("rows").alias(f"{side}_rows")))
+
 
-    Spark picks the join from the size it measures: small right blocks go to every
-    task, large ones are shuffled.
+def _block_pairs(left: DataFrame, right: DataFrame, n_left: int, n_right: int, upper_only: bool) -> DataFrame:
+    """Every left block beside every right block (with ``upper_only``, those not before it).
+
+    Blocks are not copied for each pair: a task reads one partition of each side.
     """
-    lo = F.col("block") if upper_only else F.lit(0)
-    expanded = left_blocks.select(
-        F.col("block").alias("l_block"),
-        F.col("rows").alias("l_rows"),
-        F.explode(F.sequence(lo, F.lit(n_right - 1))).alias("r_block"),
-    )
-    right = right_blocks.select(F.col("block").alias("r_block"), F.col("rows").alias("r_rows"))
-    return expanded.repartition("l_block", "r_block").join(right, "r_block")
+    tasks = TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism
+    l_parts = min(n_left, tasks)
+    r_parts = min(n_right, max(math.ceil(n_right / HELD_BLOCKS), math.ceil(tasks / l_parts)))
+    l_blocks, r_blocks = _stored(left, n_left, l_parts, "l"), _stored(right, n_right, r_parts, "r")
+    wanted = F.col("l_block") <= F.col("r_block") if upper_only else F.lit(True)
+    return l_blocks.join(r_blocks.hint("shuffle_replicate_nl"), wanted)
 
 
 def top_k_products(
     left: DataFrame, right: DataFrame, k: int, positive_only: bool = True,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int = DEFAULT_BLOCK_ROWS, places: int | None = 6,
 ) -> DataFrame:
     """Candidates (uid, mid, score) holding each left row's k best dot products.
 
-    ``left`` and ``right`` have columns (id, features). Each block pair
-    emits about k rows per left row; the caller ranks them exactly.
+    ``left`` and ``right`` have columns (id, features). Each task emits about k
+    rows per left row; the caller ranks them exactly, by score rounded to ``places``
+    (None: unrounded) and then by id.
     """
-    lb = blockify(left, block_count(left.count(), block_rows))
-    nr = block_count(right.count(), block_rows)
-    rb = blockify(right, nr)
-    run, schema = _top_k_kernel(k, positive_only)
-    return _block_pairs(lb, rb, nr, upper_only=False).select(
-        "l_rows", "r_rows").mapInArrow(run, schema)
+    nl, nr = block_count(left.count(), block_rows), block_count(right.count(), block_rows)
+    run, schema = _top_k_kernel(k, positive_only, places)
+    return _block_pairs(left, right, nl, nr, upper_only=False).select("l_block", "l_rows", "r_rows").mapInArrow(run, schema)
 
 
 def _similar_kernel(threshold: float):
@@ -160,9 +187,8 @@ def similar_pairs(vectors: DataFrame, threshold: float, block_rows: int = DEFAUL
     emitted in both directions.
     """
     nb = block_count(vectors.count(), block_rows)
-    blocks = blockify(vectors, nb)
     run, schema = _similar_kernel(threshold)
-    return _block_pairs(blocks, blocks, nb, upper_only=True).select(
+    return _block_pairs(vectors, vectors, nb, nb, upper_only=True).select(
         "l_block", "r_block", "l_rows", "r_rows"
     ).mapInArrow(run, schema)
 
@@ -199,7 +225,7 @@ def cross_similar(left: DataFrame, right: DataFrame, threshold: float,
     """(mid, rid, r): pairs of a left and a different right vector with cosine above threshold."""
     nl, nr = block_count(left.count(), block_rows), block_count(right.count(), block_rows)
     run, schema = _cross_kernel(threshold)
-    return _block_pairs(blockify(left, nl), blockify(right, nr), nr, upper_only=False).select(
+    return _block_pairs(left, right, nl, nr, upper_only=False).select(
         "l_rows", "r_rows"
     ).mapInArrow(run, schema)
 

@@ -61,7 +61,7 @@ def user_recommendations(
     users = usable(user_factors, "uid").join(ratings.select("uid").distinct(), "uid", "left_semi")
     movies = usable(movie_factors, "mid").join(unique_catalog(catalog).select("mid"), "mid", "left_semi")
     cands = blocks.top_k_products(
-        users.withColumnRenamed("uid", "id"), movies.withColumnRenamed("mid", "id"), k, positive_only=True
+        users.withColumnRenamed("uid", "id"), movies.withColumnRenamed("mid", "id"), k, positive_only=True, places=places
     ).filter(F.col("score") > 0)
     return rank_top(cands, "uid", "mid", "score", k, places).select("uid", "rank", "mid", "score")
 

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import als, factors
+from cinerank.operators import als, blocks, factors
 from cinerank.plans import models as md
 from tests.sqlcheck import assert_same, duck
 
@@ -116,6 +116,28 @@ def test_fit_reports_the_error_of_its_predictions(spark):
     assert als.training_rmse(users) == pytest.approx(error[0], rel=1e-5)
 
 
+def test_block_products_keep_the_exact_lists_without_copying_blocks(spark):
+    rng = np.random.default_rng(5)
+    users, movies = rng.standard_normal((60, 4)), np.repeat(rng.standard_normal((40, 4)), 5, axis=0)  # each movie has four equals
+    frame = lambda rows: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id bigint, features array<double>")
+    found = blocks.top_k_products(frame(users), frame(movies), 3, block_rows=16)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+    ranked = {}
+    for uid, mid, score in found.collect():
+        ranked.setdefault(uid, []).append((-round(score, 6), mid))
+    for uid, scores in enumerate(users @ movies.T):
+        expected = sorted((-round(score, 6), mid) for mid, score in enumerate(scores) if score > 0)[:3]
+        assert sorted(ranked.get(uid, []))[:3] == expected
+
+
+def test_best_candidates_keep_scores_that_may_round_either_way():
+    scores = np.array([0.5, 0.5000001, 0.4999995, 0.4, 0.3])
+    kept = blocks._best(np.zeros(5, np.int64), np.array([9, 3, 5, 1, 2]), scores, 1, 6)
+    assert sorted(kept) == [1, 2]
+    assert list(blocks._best(np.zeros(5, np.int64), np.array([9, 3, 5, 1, 2]), scores, 1, None)) == [1]
+
+
 def test_vectors_are_stored_once_and_not_shuffled_to_every_block(spark, monkeypatch):
     rows = [(u, m, float((u * m) % 5)) for u in range(40) for m in range(30) if (u + m) % 3]
     _, _, prepared = als.prepare(spark.createDataFrame(rows, "uid bigint, mid bigint, score double"))

@@ -147,14 +147,15 @@ def recommendation_hits(spark: SparkSession, root: str) -> DataFrame:
 def explain_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Each entry of the user lists with the liked movie that resembles it most; null where none is similar.
 
-    Only neighbours of recommended movies are computed.
+    Only neighbours of recommended movies are computed. Entries meet the user's liked movies
+    first, which are far fewer than all neighbours of an entry in a large catalogue.
     """
     t = Tables(spark, root)
     entries = user_recommendations(spark, root).select("uid", "rank", "mid")
     liked = t.ratings.filter(F.col("score") > LIKED_ABOVE).select("uid", F.col("mid").alias("rid")).distinct()
     near = neighbours_of(entries.select("mid"), t.movie_factors)
     best = F.max(F.struct(F.round("r", 6).alias("near"), (-F.col("rid")).alias("first"), "rid", "r")).alias("best")
-    reasons = entries.join(near, "mid").join(liked, ["uid", "rid"]).groupBy("uid", "mid").agg(best)
+    reasons = entries.join(liked, "uid").join(near, ["mid", "rid"]).groupBy("uid", "mid").agg(best)
     return entries.join(reasons, ["uid", "mid"], "left").select("uid", "rank", "mid", F.col("best.rid").alias("reason"), "best.r")
 
 

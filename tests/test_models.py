@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -131,6 +133,11 @@ def test_block_products_keep_the_exact_lists_without_copying_blocks(spark):
         assert sorted(ranked.get(uid, []))[:3] == expected
 
 
+def test_reasons_are_looked_up_by_pair_not_among_all_neighbours(spark, sf0001):
+    plan = md.explain_recommendations(spark, sf0001)._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"Join Inner, \(\(mid#\d+L = mid#\d+L\) AND \(rid#\d+L = rid#\d+L\)\)", plan)
+
+
 def test_best_candidates_keep_scores_that_may_round_either_way():
     scores = np.array([0.5, 0.5000001, 0.4999995, 0.4, 0.3])
     kept = blocks._best(np.zeros(5, np.int64), np.array([9, 3, 5, 1, 2]), scores, 1, 6)
